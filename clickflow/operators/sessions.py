@@ -223,9 +223,10 @@ def filter_sessions(actions: DataFrame, users: DataFrame, f: SessionFilter) -> D
     category, each when set. Session selection is an aggregate keyed by
     session followed by a semi join, so no session is gathered into one task.
     """
+    columns = actions.columns
     kept = filter_dates(actions, f.start_date, f.end_date)
     if f.has_user_filter():
-        kept = kept.join(qualifying_users(users, f), "user_id", "left_semi")
+        kept = kept.join(qualifying_users(users, f), "user_id", "left_semi").select(*columns)
     wants_keywords = _is_set(f.keywords)
     wants_categories = _is_set(f.category_ids)
     if not (wants_keywords or wants_categories):
@@ -240,7 +241,7 @@ def filter_sessions(actions: DataFrame, users: DataFrame, f: SessionFilter) -> D
     for name in flags:
         cond = cond & F.coalesce(F.col(name), F.lit(False))
     sessions = sessions.where(cond).select("session_id")
-    return kept.join(sessions, "session_id", "left_semi")
+    return kept.join(sessions, "session_id", "left_semi").select(*columns)
 
 
 def sample_actions(actions: DataFrame, fraction: float = 0.1, with_replacement: bool = False, seed: int = 17) -> DataFrame:
