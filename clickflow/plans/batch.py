@@ -305,3 +305,17 @@ def read_city_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "city_info").select(
         F.col("city_id").cast("bigint"), F.col("city_name").cast("string"), F.col("area").cast("string")
     )
+
+
+def word_count_file_job(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+    """Count tab-separated tokens of a text file into ``word<TAB>count`` lines.
+
+    The input is read as plain text lines. The output folder is replaced: the
+    overwrite removes what was there, then the lines are written. Returns the
+    counts read back from the written lines.
+    """
+    counts = text.count_tokens(spark.read.text(input_path), "\t")
+    text.format_tsv(counts, "word", "count").write.mode("overwrite").text(output_path)
+    written = spark.read.text(output_path)
+    fields = F.split(F.col("value"), "\t", -1)
+    return written.select(fields[0].alias("word"), fields[1].cast("bigint").alias("count"))

@@ -64,4 +64,7 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, files_per_trig
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(table_path(tables_dir, name))
+    # The file source wants a folder or a glob; a one-character class turns the
+    # table path into a glob that matches both a single file and a folder.
+    path = table_path(tables_dir, name)
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
