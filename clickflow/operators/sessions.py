@@ -198,10 +198,17 @@ def filter_dates(actions: DataFrame, start: str | None, end: str | None) -> Data
     that does not parse never passes a set bound.
     """
     date_text, day = F.col("date"), strict_date(F.col("date"))
-    if _is_set(start):
-        actions = actions.where((date_text >= F.lit(str(start))) & (day >= F.lit(str(start)).cast("date")))
-    if _is_set(end):
-        actions = actions.where((date_text <= F.lit(str(end))) & (day <= F.lit(str(end)).cast("date")))
+    has_start, has_end = _is_set(start), _is_set(end)
+    if has_start:
+        actions = actions.where(date_text >= F.lit(str(start)))
+    if has_end:
+        actions = actions.where(date_text <= F.lit(str(end)))
+    if has_start and has_end:
+        actions = actions.where(day.between(F.lit(str(start)).cast("date"), F.lit(str(end)).cast("date")))
+    elif has_start:
+        actions = actions.where(day >= F.lit(str(start)).cast("date"))
+    elif has_end:
+        actions = actions.where(day <= F.lit(str(end)).cast("date"))
     return actions
 
 
