@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 RECORD_KEY = ["topic", "kafka_partition", "kafka_offset"]
-DEFAULT_DEDUP_DELAY = "1 hour"
+DEFAULT_DEDUP_DELAY = "24 hours"
 
 
 def record_columns(raw: DataFrame) -> DataFrame:
@@ -51,7 +51,10 @@ def distinct_records(stream: DataFrame, delay: str = DEFAULT_DEDUP_DELAY) -> Dat
 
     Copies of a record are identical, arrival time included, so state for a
     position is kept only until the arrival-time watermark passes it plus
-    ``delay``; the state stays bounded on an endless stream.
+    ``delay``; the state stays bounded on an endless stream. Arrival time is
+    the broker's clock, which only lags across partitions; ``delay`` must
+    exceed that lag, since a record arriving further behind the newest one is
+    treated as late.
     """
     return stream.withWatermark("arrival_time", delay).dropDuplicatesWithinWatermark(RECORD_KEY)
 

@@ -12,7 +12,7 @@ from clickflow.streaming.common import start, write_batch
 TOTAL_SCHEMA = "total bigint, numbers bigint, batch_id bigint"
 
 
-def running_sum(feed: DataFrame, out_dir: str, delay: str = "1 hour", trigger: dict | None = None):
+def running_sum(feed: DataFrame, out_dir: str, delay: str = "24 hours", trigger: dict | None = None):
     """Emit the total of all numbers seen so far after every trigger.
 
     Re-emitted copies of a sequence number are dropped with state bounded by
