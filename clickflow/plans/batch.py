@@ -45,8 +45,8 @@ def load_user_visit_action(spark: SparkSession, tables_dir: str, out_dir: str |
     accepted, rejected = prepare.validate_actions(raw)
     replace_partitions(accepted, f"{out_dir}/clean", ["date"])
     replace_partitions(rejected, f"{out_dir}/quarantine", ["date"])
-    clean = spark.read.parquet(f"{out_dir}/clean")
-    return clean.select(*[c for c in accepted.columns])
+    clean = spark.read.schema(accepted.schema).parquet(f"{out_dir}/clean")
+    return clean.select(*accepted.columns)
 
 
 def parse_time_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
