@@ -51,7 +51,8 @@ def stream_dynamic_blacklist(records: DataFrame, seed_blacklist: DataFrame, out_
     For micro-batch ``b``: the blacklist is the seed list plus every ban of an
     earlier batch, re-read now; accepted clicks are counted per day, user and
     ad and stored under ``b``; counts of batches up to ``b`` are summed for the
-    days this batch touched, and users reaching the threshold on one ad and
+    days this batch touched (the counter table is partitioned by day, so only
+    those days are read), and users reaching the threshold on one ad and
     day who are not yet banned are stored as batch ``b``'s bans. Every write
     replaces batch ``b``'s own partition and reads only earlier batches, so a
     replayed batch reproduces the same rows and a ban is never lost or doubled.
@@ -59,7 +60,8 @@ def stream_dynamic_blacklist(records: DataFrame, seed_blacklist: DataFrame, out_
     spark = records.sparkSession
     counts_path, bans_path = f"{out_dir}/counts", f"{out_dir}/bans"
     for path, schema in ((counts_path, COUNTS_SCHEMA), (bans_path, BANS_SCHEMA)):
-        spark.createDataFrame([], schema).write.mode("append").partitionBy("batch_id").parquet(path)
+        keys = ["date", "batch_id"] if path == counts_path else ["batch_id"]
+        spark.createDataFrame([], schema).write.mode("append").partitionBy(*keys).parquet(path)
     seed = seed_blacklist.select("user_id")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
@@ -69,7 +71,7 @@ def stream_dynamic_blacklist(records: DataFrame, seed_blacklist: DataFrame, out_
         earlier_bans = read_result(session, bans_path, BANS_SCHEMA).where(F.col("batch_id") < batch_id)
         banned = seed.unionByName(earlier_bans.select("user_id"))
         accepted = ads.drop_blacklisted(ads.parse_ad_clicks(batch), banned)
-        write_batch(ads.daily_user_ad_clicks(accepted), counts_path, batch_id)
+        write_batch(ads.daily_user_ad_clicks(accepted), counts_path, batch_id, ("date",))
         counts = read_result(session, counts_path, COUNTS_SCHEMA).where(F.col("batch_id") <= batch_id)
         touched = counts.where(F.col("batch_id") == batch_id).select("date").distinct()
         totals = (
