@@ -99,7 +99,10 @@ def test_city_totals_count_late_clicks_and_redeliveries_once(spark, scratch):
 
 def test_total_word_count_resumes_after_restart(spark, scratch):
     folder, out = f"{scratch}/log", f"{scratch}/out"
-    line = lambda o, v: ("word-lines", 0, o, T0, v)
+
+    def line(offset, value):
+        return ("word-lines", 0, offset, T0, value)
+
     add_file(spark, folder, [line(0, "a b a"), line(1, "b")])
     add_file(spark, folder, [line(1, "b"), line(2, " c")])
     finish(stream_text.stream_total_word_count(source(spark, folder), out, DRAIN_TRIGGER))
