@@ -20,8 +20,13 @@ _FIELD_PATTERN = r"^-?[0-9]+$"
 
 
 def distinct_records(log: DataFrame) -> DataFrame:
-    """One row per broker record; redelivered copies collapse to one."""
-    return log.dropDuplicates(RECORD_KEY)
+    """One row per broker record; redelivered copies collapse to one.
+
+    Copies of a record are identical rows, so de-duplicating on the record's
+    position and value together is a plain hash aggregate on grouping keys,
+    with no sort and no per-row buffers.
+    """
+    return log.select(*RECORD_KEY, "value").distinct()
 
 
 def click_struct(value: Column) -> Column:

@@ -16,8 +16,8 @@ DEFAULT_RANGE_WIDTH = 1 << 16
 
 
 def distinct_numbers(feed: DataFrame) -> DataFrame:
-    """One row per emitted sequence number; re-emitted copies collapse."""
-    return feed.dropDuplicates(["seq"]).select("seq", "number")
+    """One row per emitted sequence number; re-emitted copies (identical rows) collapse."""
+    return feed.select("seq", "number").distinct()
 
 
 def running_sum_table(feed: DataFrame, range_width: int = DEFAULT_RANGE_WIDTH) -> DataFrame:

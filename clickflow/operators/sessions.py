@@ -221,36 +221,76 @@ def qualifying_users(users: DataFrame, f: SessionFilter) -> DataFrame:
     return kept.select("user_id")
 
 
-def filter_sessions(actions: DataFrame, users: DataFrame, f: SessionFilter) -> DataFrame:
-    """The visit actions a task selects.
+def select_rows(actions: DataFrame, users: DataFrame, f: SessionFilter) -> DataFrame:
+    """Actions inside the filter's dates whose user passes its user conditions.
 
     Rows outside the dates drop first; then rows whose user fails a set user
-    filter (an unknown user fails every set one). Sessions are then kept whole
-    only if some kept row searched a wanted keyword and some clicked a wanted
-    category, each when set. Session selection is an aggregate keyed by
-    session followed by a semi join, so no session is gathered into one task.
+    filter (an unknown user fails every set one). The qualifying users are a
+    filtered dimension, joined as a semi join.
     """
     columns = actions.columns
     kept = filter_dates(actions, f.start_date, f.end_date)
     if f.has_user_filter():
         kept = kept.join(qualifying_users(users, f), "user_id", "left_semi").select(*columns)
-    wants_keywords = _is_set(f.keywords)
-    wants_categories = _is_set(f.category_ids)
-    if not (wants_keywords or wants_categories):
+    return kept
+
+
+def session_condition_flags(f: SessionFilter) -> tuple[Column, Column]:
+    """Per-row (keyword hit, category hit); each is true on every row when its filter is unset.
+
+    A session is selected when some selected row has each hit.
+    """
+    keyword_hit = F.lit(True)
+    if _is_set(f.keywords):
+        keyword_hit = F.coalesce(F.col("search_keyword").isin(f.keywords.split(",")), F.lit(False))
+    category_hit = F.lit(True)
+    if _is_set(f.category_ids):
+        category_hit = F.coalesce(F.col("click_category_id").isin(f.category_list()), F.lit(False))
+    return keyword_hit, category_hit
+
+
+def filter_sessions(actions: DataFrame, users: DataFrame, f: SessionFilter) -> DataFrame:
+    """The visit actions a task selects, unchanged.
+
+    Sessions are kept whole only if some selected row searched a wanted
+    keyword and some clicked a wanted category, each when set. Session
+    selection is an aggregate keyed by session followed by a semi join, so no
+    session is gathered into one task.
+    """
+    columns = actions.columns
+    kept = select_rows(actions, users, f)
+    if not (_is_set(f.keywords) or _is_set(f.category_ids)):
         return kept
-    flags = {}
-    if wants_keywords:
-        flags["_kw"] = F.max(F.col("search_keyword").isin(f.keywords.split(",")))
-    if wants_categories:
-        flags["_cat"] = F.max(F.col("click_category_id").isin(f.category_list()))
-    sessions = kept.groupBy("session_id").agg(*[expr.alias(name) for name, expr in flags.items()])
-    cond = F.lit(True)
-    for name in flags:
-        cond = cond & F.coalesce(F.col(name), F.lit(False))
-    sessions = sessions.where(cond).select("session_id")
+    keyword_hit, category_hit = session_condition_flags(f)
+    sessions = (
+        kept.groupBy("session_id")
+        .agg(F.max(keyword_hit).alias("_kw"), F.max(category_hit).alias("_cat"))
+        .where(F.col("_kw") & F.col("_cat"))
+        .select("session_id")
+    )
     return kept.join(sessions, "session_id", "left_semi").select(*columns)
 
 
+def selected_session_lengths(rows: DataFrame, keyword_hit: Column, category_hit: Column) -> DataFrame:
+    """``session_id, step_length, visit_length`` of the sessions whose rows meet both conditions.
+
+    One aggregation keyed by session computes the lengths and the session-wide
+    conditions together, so selecting sessions needs no second pass.
+    """
+    ts = strict_timestamp(F.col("action_time"))
+    per_session = rows.groupBy("session_id").agg(
+        F.count(F.lit(1)).alias("step_length"),
+        F.min(ts).alias("_first"),
+        F.max(ts).alias("_last"),
+        F.max(keyword_hit).alias("_kw"),
+        F.max(category_hit).alias("_cat"),
+    )
+    visit_length = F.coalesce(F.unix_seconds(F.col("_last")) - F.unix_seconds(F.col("_first")), F.lit(0))
+    return per_session.where(F.col("_kw") & F.col("_cat")).select(
+        "session_id", "step_length", visit_length.cast("bigint").alias("visit_length")
+    )
+
+
 def sample_actions(actions: DataFrame, fraction: float = 0.1, with_replacement: bool = False, seed: int = 17) -> DataFrame:
     """A repeatable random sample: Bernoulli without replacement, Poisson with it."""
     return actions.sample(withReplacement=with_replacement, fraction=fraction, seed=seed)

@@ -17,8 +17,8 @@ RECORD_KEY = ["topic", "kafka_partition", "kafka_offset"]
 
 
 def distinct_lines(records: DataFrame) -> DataFrame:
-    """One row per broker record of the text topic."""
-    return records.dropDuplicates(RECORD_KEY)
+    """One row per broker record of the text topic (copies are identical rows)."""
+    return records.select(*RECORD_KEY, "value").distinct()
 
 
 def tokenize(records: DataFrame, delimiter: str = " ") -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickflow.runtime import new_work_dir, use_utc
+from clickflow.runtime import new_work_dir, use_rocksdb_state, use_utc
 from clickflow.sources.kafka import line_messages
 from clickflow.sources.tables import read_table, stream_table
 from clickflow.streaming import ads as stream_ads
@@ -22,6 +22,7 @@ from clickflow.streaming.common import DRAIN_TRIGGER, finish
 
 def _prepare(spark: SparkSession, name: str, out_dir: str | None) -> str:
     use_utc(spark)
+    use_rocksdb_state(spark)
     return out_dir or new_work_dir(spark, name)
 
 

@@ -45,3 +45,23 @@ def use_utc(spark: SparkSession) -> None:
     """
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+DEFAULT_STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+ROCKSDB_STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session already chose a store.
+
+    The default store holds every key of every stateful operator in executor
+    memory; RocksDB keeps state on local disk with a bounded memory footprint,
+    which long-running de-duplication and never-evicted totals need. Changelog
+    checkpointing uploads only the changes of each micro-batch. The choice is
+    recorded in a query's checkpoint when it first starts.
+    """
+    current = spark.conf.get(STATE_PROVIDER_CONF, DEFAULT_STATE_PROVIDER)
+    if current == DEFAULT_STATE_PROVIDER:
+        spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_STATE_PROVIDER)
+        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
