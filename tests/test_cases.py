@@ -311,3 +311,28 @@ def test_sampled_click_estimates_within_bounds(spark):
     got = {r.category_id: r.estimated_clicks for r in categories.sampled_category_counts(df, 0.1, 3).collect()}
     for cat, c in ((1, 3000), (2, 1000)):
         assert abs(got[cat] - c) <= 4 * (c * 0.9 / 0.1) ** 0.5 + 10
+
+
+def test_session_selection_uses_hits_from_any_row(spark):
+    f = sessions.SessionFilter(keywords="tea", category_ids="4")
+    rows = [
+        action(session_id=1, keyword="tea"),
+        action(session_id=1, click=4),
+        action(session_id=1, orders="8,8"),
+        action(session_id=2, keyword="tea", orders="9"),
+        action(session_id=3, click=4, pays="8"),
+    ]
+    df = actions_df(spark, rows).withColumn("task_id", F.lit(1))
+    kw, cat = sessions.session_condition_flags(f)
+    got = {r.category_id: (r.click_count, r.order_count, r.pay_count)
+           for r in categories.selected_session_category_counts(df, ("task_id",), kw, cat).collect()}
+    assert got == {4: (1, 0, 0), 8: (0, 2, 0)}
+    lengths = sessions.selected_session_lengths(actions_df(spark, rows), kw, cat).collect()
+    assert [(r.session_id, r.step_length) for r in lengths] == [(1, 3)]
+
+
+def test_unset_session_conditions_select_everything(spark):
+    rows = [action(session_id=s, click=s) for s in (1, 2, 3)]
+    kw, cat = sessions.session_condition_flags(sessions.SessionFilter())
+    df = actions_df(spark, rows).withColumn("task_id", F.lit(1))
+    assert categories.selected_session_category_counts(df, ("task_id",), kw, cat).count() == 3

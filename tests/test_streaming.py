@@ -132,3 +132,45 @@ def test_replayed_batch_replaces_its_own_rows(spark, scratch):
     write_batch(df, path, 1)
     write_batch(df, path, 1)
     assert spark.read.parquet(path).count() == 2
+
+
+def brute_force_trend(clicks, size_s=3600, slide_s=600):
+    out = {}
+    for ts, ad in clicks:
+        sec = int(ts.replace(tzinfo=dt.timezone.utc).timestamp())
+        last_start = sec - sec % slide_s
+        for k in range(size_s // slide_s):
+            start = last_start - k * slide_s
+            out[(start, ad)] = out.get((start, ad), 0) + 1
+    return out
+
+
+def test_ad_trend_windows_and_lateness(spark, scratch):
+    folder, out = f"{scratch}/log", f"{scratch}/out"
+    first = [click(i, user=1, ad=i % 2, when=T0 + dt.timedelta(minutes=7 * i)) for i in range(10)]
+    add_file(spark, folder, first)
+    on_time = [click(101, user=1, ad=1, when=T0 + dt.timedelta(minutes=66))]
+    add_file(spark, folder, on_time + first[:2])
+    # With a second stateful operator, lateness is judged against the watermark
+    # of the batch before, so the late click comes two batches after the rest.
+    add_file(spark, folder, [click(102, user=1, ad=0, when=T0 - dt.timedelta(hours=5))])
+    finish(stream_ads.stream_ad_trend(source(spark, folder), out, lateness="10 minutes", trigger=DRAIN_TRIGGER))
+    got = {
+        (int(r.window_start.replace(tzinfo=dt.timezone.utc).timestamp()), r.ad_id): r.click_count
+        for r in stream_ads.trend_windows(spark, out).collect()
+    }
+    kept = [(T0 + dt.timedelta(minutes=7 * i), i % 2) for i in range(10)] + [(T0 + dt.timedelta(minutes=66), 1)]
+    assert got == brute_force_trend(kept)
+
+
+def test_dynamic_blacklist_users_over_whole_table(spark, data_root):
+    from clickflow.operators import ads
+    from clickflow.plans import batch, streams
+    from clickflow.sources.tables import read_table
+
+    tables = f"{data_root}/sf0.01"
+    got = {r.user_id for r in streams.stream_dynamic_blacklist(spark, tables, threshold=3).collect()}
+    seed = read_table(spark, tables, "ad_blacklist")
+    expected = ads.detect_abusers(batch.daily_user_ad_clicks(spark, tables), 3).join(seed, "user_id", "left_anti")
+    assert got == {r.user_id for r in expected.collect()}
+    assert len(got) > 0
