@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from clickflow.operators import ads, categories, numbers, prepare, products, sessions, text
 from clickflow.runtime import new_work_dir, use_utc
 from clickflow.sinks.tables import replace_partitions
+from clickflow.sources.files import read_text_lines
 from clickflow.sources.tables import read_table
 
 
@@ -314,7 +315,7 @@ def word_count_file_job(spark: SparkSession, input_path: str, output_path: str)
     overwrite removes what was there, then the lines are written. Returns the
     counts read back from the written lines.
     """
-    counts = text.count_tokens(spark.read.text(input_path), "\t")
+    counts = text.count_tokens(read_text_lines(spark, input_path), "\t")
     text.format_tsv(counts, "word", "count").write.mode("overwrite").text(output_path)
     written = spark.read.text(output_path)
     fields = F.split(F.col("value"), "\t", -1)

@@ -336,3 +336,23 @@ def test_unset_session_conditions_select_everything(spark):
     kw, cat = sessions.session_condition_flags(sessions.SessionFilter())
     df = actions_df(spark, rows).withColumn("task_id", F.lit(1))
     assert categories.selected_session_category_counts(df, ("task_id",), kw, cat).count() == 3
+
+
+def test_word_count_file_job_replaces_the_output_folder(spark, scratch):
+    from clickflow.plans.batch import word_count_file_job
+
+    source, target = f"{scratch}/in", f"{scratch}/out"
+    spark.createDataFrame([("a\tb\t\t",), ("a b",), ("",), ("\t\t",), ("a\tb",)], "value string").coalesce(1).write.text(source)
+    spark.createDataFrame([("stale",)], "value string").write.text(target)
+    got = {r.word: r["count"] for r in word_count_file_job(spark, source, target).collect()}
+    assert got == {"a": 2, "b": 2, "a b": 1, "": 1}
+    lines = sorted(r.value for r in spark.read.text(target).collect())
+    assert lines == sorted(["a\t2", "b\t2", "a b\t1", "\t1"])
+
+
+def test_line_messages_are_keyless_and_exact(spark):
+    from clickflow.sources.kafka import line_messages
+
+    lines = spark.createDataFrame([("user,friends",), ("",), (" 1,2 ",), (" 1,2 ",)], "value string")
+    got = [tuple(r) for r in line_messages(lines).collect()]
+    assert sorted(got, key=str) == sorted([(None, "user,friends"), (None, ""), (None, " 1,2 "), (None, " 1,2 ")], key=str)
