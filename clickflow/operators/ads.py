@@ -19,14 +19,16 @@ CLICK_FIELDS = ["epoch_ms", "province_id", "city_id", "user_id", "ad_id"]
 _FIELD_PATTERN = r"^-?[0-9]+$"
 
 
-def distinct_records(log: DataFrame) -> DataFrame:
+def distinct_records(log: DataFrame, keep_arrival_time: bool = False) -> DataFrame:
     """One row per broker record; redelivered copies collapse to one.
 
     Copies of a record are identical rows, so de-duplicating on the record's
     position and value together is a plain hash aggregate on grouping keys,
-    with no sort and no per-row buffers.
+    with no sort and no per-row buffers. The arrival time is kept only when
+    asked for (quarantined records are stored unchanged).
     """
-    return log.select(*RECORD_KEY, "value").distinct()
+    extra = ["arrival_time"] if keep_arrival_time else []
+    return log.select(*RECORD_KEY, *extra, "value").distinct()
 
 
 def click_struct(value: Column) -> Column:
@@ -63,9 +65,25 @@ def parse_ad_clicks(records: DataFrame) -> DataFrame:
     )
 
 
+def reject_reason(value: Column) -> Column:
+    """Why a click line does not parse, or NULL when it does.
+
+    ``missing`` for NULL or empty text, ``short`` for fewer than five
+    comma-separated fields, ``not_integer`` when one of the first five is not
+    an integer written without spaces.
+    """
+    fields = F.split(value, ",", -1)
+    return (
+        F.when(click_struct(value).isNotNull(), F.lit(None).cast("string"))
+        .when(value.isNull() | (value == ""), F.lit("missing"))
+        .when(F.size(fields) < 5, F.lit("short"))
+        .otherwise(F.lit("not_integer"))
+    )
+
+
 def rejected_ad_records(records: DataFrame) -> DataFrame:
-    """The records ``parse_ad_clicks`` sets aside, unchanged."""
-    return records.where(click_struct(F.col("value")).isNull())
+    """The records ``parse_ad_clicks`` sets aside, unchanged, with a ``reason``."""
+    return records.withColumn("reason", reject_reason(F.col("value"))).where(F.col("reason").isNotNull())
 
 
 def drop_blacklisted(clicks: DataFrame, blacklist: DataFrame) -> DataFrame:

@@ -50,6 +50,12 @@ def load_user_visit_action(spark: SparkSession, tables_dir: str, out_dir: str |
     return clean.select(*accepted.columns)
 
 
+def rejected_visit_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw visit actions that fail validation, unchanged, with the reason."""
+    _, rejected = prepare.validate_actions(_actions(spark, tables_dir))
+    return rejected
+
+
 def parse_time_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prepare.parse_time_columns(_actions(spark, tables_dir))
 
@@ -215,11 +221,21 @@ def _clean_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_ad_clicks(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
-    """Typed clicks; when ``quarantine_path`` is given, rejected records are written there."""
-    records = _ad_records(spark, tables_dir)
-    if quarantine_path is not None:
-        ads.rejected_ad_records(records).write.mode("overwrite").parquet(quarantine_path)
-    return ads.parse_ad_clicks(records)
+    """Typed clicks of the distinct ad-log records.
+
+    Records that do not parse are written unchanged, with a reason, to
+    ``quarantine_path`` (a new folder under the shared work folder by default).
+    """
+    quarantine_path = quarantine_path or new_work_dir(spark, "ad_click_quarantine")
+    rejected_ad_clicks(spark, tables_dir).write.mode("overwrite").parquet(quarantine_path)
+    return ads.parse_ad_clicks(_ad_records(spark, tables_dir))
+
+
+def rejected_ad_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct ad-log records that do not parse into clicks, unchanged, with the reason."""
+    use_utc(spark)
+    records = ads.distinct_records(read_table(spark, tables_dir, "ad_log"), keep_arrival_time=True)
+    return ads.rejected_ad_records(records)
 
 
 def drop_blacklisted(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -231,11 +247,18 @@ def daily_user_ad_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def detect_abusers(spark: SparkSession, tables_dir: str, threshold: int = 100, blacklist_path: str | None = None) -> DataFrame:
-    """Users at or over the threshold; when ``blacklist_path`` is given they are appended there."""
+    """Users with at least ``threshold`` clicks on one ad on one day.
+
+    They are appended to the blacklist table at ``blacklist_path`` (a new
+    folder under the shared work folder by default); the listed users are
+    returned as this run wrote them.
+    """
     abusers = ads.detect_abusers(ads.daily_user_ad_clicks(_clicks(spark, tables_dir)), threshold)
-    if blacklist_path is not None:
-        abusers.write.mode("append").parquet(blacklist_path)
-    return abusers
+    run_path = new_work_dir(spark, "abusers")
+    abusers.write.parquet(run_path)
+    listed = spark.read.schema("user_id bigint").parquet(run_path)
+    listed.write.mode("append").parquet(blacklist_path or new_work_dir(spark, "ad_blacklist"))
+    return listed
 
 
 def city_ad_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
