@@ -57,19 +57,23 @@ def rejected_visit_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_time_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw date and time text of each action beside its strict parse (NULL when malformed)."""
     return prepare.parse_time_columns(_actions(spark, tables_dir))
 
 
 def filter_relative_day(spark: SparkSession, tables_dir: str, as_of: str | None = "2026-03-15", days_back: int = 1) -> DataFrame:
+    """Actions dated ``days_back`` days before ``as_of`` (today when unset)."""
     return sessions.filter_relative_day(_actions(spark, tables_dir), as_of, days_back)
 
 
 def clean_text_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Empty-keyword flag, order list without one stray comma per end, and padded page code per action."""
     return prepare.clean_text_columns(_actions(spark, tables_dir))
 
 
 def sample_actions(spark: SparkSession, tables_dir: str, fraction: float = 0.1,
                    with_replacement: bool = False, seed: int = 17) -> DataFrame:
+    """A repeatable random sample of actions: Bernoulli, or Poisson with replacement."""
     return sessions.sample_actions(_actions(spark, tables_dir), fraction, with_replacement, seed)
 
 
@@ -77,34 +81,42 @@ def sample_actions(spark: SparkSession, tables_dir: str, fraction: float = 0.1,
 
 
 def explode_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per category mention: each click and each item of the order and payment lists."""
     return categories.explode_categories(_actions(spark, tables_dir))
 
 
 def category_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Click actions per clicked category."""
     return categories.category_clicks(_actions(spark, tables_dir))
 
 
 def category_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mentions of each category in order lists."""
     return categories.category_orders(_actions(spark, tables_dir))
 
 
 def category_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mentions of each category in payment lists."""
     return categories.category_payments(_actions(spark, tables_dir))
 
 
 def all_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct categories clicked, ordered or paid for."""
     return categories.all_categories(_actions(spark, tables_dir))
 
 
 def category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Click, order and payment counts per category, zero where absent."""
     return categories.category_counts(_actions(spark, tables_dir))
 
 
 def top_categories(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` categories leading by clicks, then orders, then payments."""
     return categories.top_categories(categories.category_counts(_actions(spark, tables_dir)), n)
 
 
 def sampled_category_counts(spark: SparkSession, tables_dir: str, fraction: float = 0.1, seed: int = 17) -> DataFrame:
+    """Click counts per category estimated from a ``fraction`` sample of actions."""
     return categories.sampled_category_counts(_actions(spark, tables_dir), fraction, seed)
 
 
@@ -112,30 +124,37 @@ def sampled_category_counts(spark: SparkSession, tables_dir: str, fraction: floa
 
 
 def session_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per session: user, start, duration, steps, keywords and clicked categories."""
     return sessions.session_summary(_actions(spark, tables_dir))
 
 
 def step_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions and their share per step-count bucket."""
     return sessions.step_histogram(sessions.session_summary(_actions(spark, tables_dir)))
 
 
 def visit_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions and their share per duration bucket."""
     return sessions.visit_histogram(sessions.session_summary(_actions(spark, tables_dir)))
 
 
 def round_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each session's duration in minutes, rounded half-up to two places."""
     return sessions.round_measures(sessions.session_summary(_actions(spark, tables_dir)))
 
 
 def filter_range(spark: SparkSession, tables_dir: str, low: int | None = 20, high: int | None = 50) -> DataFrame:
+    """Users aged ``low`` to ``high`` (everyone when a bound is unset)."""
     return sessions.filter_range(read_table(spark, tables_dir, "user_info"), "age", low, high)
 
 
 def filter_equal(spark: SparkSession, tables_dir: str, wanted: str | None = "female") -> DataFrame:
+    """Users whose sex equals ``wanted`` exactly (everyone when unset)."""
     return sessions.filter_equal(read_table(spark, tables_dir, "user_info"), "sex", wanted)
 
 
 def filter_any_of(spark: SparkSession, tables_dir: str, wanted: str | None = "火锅,小龙虾,bubble tea") -> DataFrame:
+    """Sessions that searched exactly one of the comma-joined ``wanted`` keywords."""
     return sessions.sessions_with_keyword(_actions(spark, tables_dir), wanted)
 
 
@@ -150,6 +169,7 @@ DEFAULT_SESSION_FILTER = sessions.SessionFilter(
 
 
 def filter_sessions(spark: SparkSession, tables_dir: str, selection: sessions.SessionFilter = DEFAULT_SESSION_FILTER) -> DataFrame:
+    """The actions a session selection keeps: dates, user conditions, then whole sessions by keyword and category."""
     users = read_table(spark, tables_dir, "user_info")
     return sessions.filter_sessions(_actions(spark, tables_dir), users, selection)
 
@@ -163,39 +183,48 @@ def _clicks_with_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def valid_product_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Day, city and product of actions whose clicked product id is an integer."""
     return products.valid_product_clicks(_actions(spark, tables_dir))
 
 
 def join_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid product clicks with city name and area; unknown cities drop out."""
     return _clicks_with_cities(spark, tables_dir)
 
 
 def label_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid product clicks joined to cities, with an ``id:name`` city label."""
     return products.label_cities(_clicks_with_cities(spark, tables_dir))
 
 
 def group_distinct_concat(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per area, the sorted distinct ``id:name`` labels of its cities."""
     return products.group_distinct_concat(read_table(spark, tables_dir, "city_info"))
 
 
 def area_product_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clicks per area and product with the distinct city labels."""
     return products.area_product_clicks(products.label_cities(_clicks_with_cities(spark, tables_dir)))
 
 
 def join_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Area product counts with product name and details; unknown products drop out."""
     counts = products.area_product_clicks(products.label_cities(_clicks_with_cities(spark, tables_dir)))
     return products.join_products(counts, read_table(spark, tables_dir, "product_info"))
 
 
 def product_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each product labelled self-operated or third-party from its JSON flag."""
     return products.product_status(read_table(spark, tables_dir, "product_info"))
 
 
 def area_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each city's area with its tier label."""
     return products.area_tiers(read_table(spark, tables_dir, "city_info"))
 
 
 def top_products_by_area(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
+    """The ``n`` most-clicked products per area with tier, cities, name and status."""
     return products.area_product_report(
         _actions(spark, tables_dir),
         read_table(spark, tables_dir, "city_info"),
@@ -239,10 +268,12 @@ def rejected_ad_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_blacklisted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parsed clicks of users not on the blacklist."""
     return _clean_clicks(spark, tables_dir)
 
 
 def daily_user_ad_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clicks per UTC day, user and ad (blacklist not applied)."""
     return ads.daily_user_ad_clicks(_clicks(spark, tables_dir))
 
 
@@ -262,26 +293,32 @@ def detect_abusers(spark: SparkSession, tables_dir: str, threshold: int = 100, b
 
 
 def city_ad_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clicks per day, province, city and ad without blacklisted users."""
     return ads.city_ad_clicks(_clean_clicks(spark, tables_dir))
 
 
 def province_ad_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clicks per day, province and ad without blacklisted users."""
     return ads.province_ad_clicks(ads.city_ad_clicks(_clean_clicks(spark, tables_dir)))
 
 
 def top_ads_by_province(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
+    """Per province, the ``n`` largest day-and-ad totals, all days competing together."""
     return ads.top_ads_by_province(province_ad_clicks(spark, tables_dir), n)
 
 
 def top_ads_by_province_daily(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
+    """Per day and province, the ``n`` ads with most clicks."""
     return ads.top_ads_by_province_daily(province_ad_clicks(spark, tables_dir), n)
 
 
 def ad_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clicks per ad in one-hour windows sliding every ten minutes over click time."""
     return ads.ad_trend(_clicks(spark, tables_dir))
 
 
 def add_time_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hour, day, second, day-key and minute-key grouping columns of each click."""
     return ads.add_time_keys(_clicks(spark, tables_dir))
 
 
@@ -289,14 +326,17 @@ def add_time_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per space-separated token of each distinct text record, with its position."""
     return text.tokenize(text.distinct_lines(read_table(spark, tables_dir, "word_lines")))
 
 
 def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences of each space-separated token over distinct text records."""
     return text.word_count(text.distinct_lines(read_table(spark, tables_dir, "word_lines")))
 
 
 def friend_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each friend-list line's user and number of listed friends."""
     return text.friend_counts(read_table(spark, tables_dir, "friend_lines"))
 
 
@@ -304,23 +344,28 @@ def friend_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def task_parameters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every task's JSON parameters as typed filter columns, with a validity flag."""
     return prepare.task_parameters(read_table(spark, tables_dir, "task"))
 
 
 def add_time_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each task's creation-versus-finish comparison and span in seconds."""
     use_utc(spark)
     return prepare.add_time_spans(read_table(spark, tables_dir, "task"))
 
 
 def unpack_kv_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Packed ``key=value`` session summaries as one column per key."""
     return prepare.unpack_kv_records(read_table(spark, tables_dir, "session_digest"))
 
 
 def update_kv_records(spark: SparkSession, tables_dir: str, key: str = "visitLength", value: str = "0") -> DataFrame:
+    """Packed session summaries with the first ``key`` entry rewritten to ``value``."""
     return prepare.update_kv_records(read_table(spark, tables_dir, "session_digest"), key, value)
 
 
 def running_sum_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per distinct sequence number, the running total of the number feed."""
     return numbers.running_sum_table(read_table(spark, tables_dir, "number_feed"))
 
 

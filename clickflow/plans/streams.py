@@ -36,6 +36,7 @@ def read_kafka_lines(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 
 def stream_user_ad_clicks(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per-batch clicks per day, user and ad, stored keyed by batch; returns them summed over batches."""
     out = _prepare(spark, "user_ad_clicks", out_dir)
     finish(stream_ads.stream_user_ad_clicks(stream_table(spark, tables_dir, "ad_log"), out, DRAIN_TRIGGER))
     return stream_ads.summed_batch_counts(spark, out)
@@ -43,6 +44,7 @@ def stream_user_ad_clicks(spark: SparkSession, tables_dir: str, out_dir: str | N
 
 def stream_dynamic_blacklist(spark: SparkSession, tables_dir: str, threshold: int = 100,
                              out_dir: str | None = None) -> DataFrame:
+    """Stream clicks, drop banned users, count, and ban users reaching ``threshold``; returns the new bans."""
     out = _prepare(spark, "dynamic_blacklist", out_dir)
     seed = read_table(spark, tables_dir, "ad_blacklist")
     query = stream_ads.stream_dynamic_blacklist(
@@ -53,6 +55,7 @@ def stream_dynamic_blacklist(spark: SparkSession, tables_dir: str, threshold: in
 
 
 def stream_city_ad_clicks(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Running clicks per event day, province, city and ad without blacklisted users; returns the final totals."""
     out = _prepare(spark, "city_ad_clicks", out_dir)
     blacklist = read_table(spark, tables_dir, "ad_blacklist")
     finish(stream_ads.stream_city_ad_clicks(stream_table(spark, tables_dir, "ad_log"), blacklist, out, DRAIN_TRIGGER))
@@ -60,6 +63,7 @@ def stream_city_ad_clicks(spark: SparkSession, tables_dir: str, out_dir: str | N
 
 
 def stream_top_ads(spark: SparkSession, tables_dir: str, n: int = 3, out_dir: str | None = None) -> DataFrame:
+    """Re-rank province day-and-ad totals after every batch; returns the final published ranking."""
     out = _prepare(spark, "top_ads", out_dir)
     blacklist = read_table(spark, tables_dir, "ad_blacklist")
     finish(stream_ads.stream_top_ads(stream_table(spark, tables_dir, "ad_log"), blacklist, out, n, DRAIN_TRIGGER))
@@ -67,30 +71,35 @@ def stream_top_ads(spark: SparkSession, tables_dir: str, n: int = 3, out_dir: st
 
 
 def stream_ad_trend(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Live clicks per ad over sliding one-hour windows with a click-time watermark; returns the latest counts."""
     out = _prepare(spark, "ad_trend", out_dir)
     finish(stream_ads.stream_ad_trend(stream_table(spark, tables_dir, "ad_log"), out, trigger=DRAIN_TRIGGER))
     return stream_ads.trend_windows(spark, out)
 
 
 def stream_batch_word_count(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Word counts within each batch saved as ``(word,count)`` lines per batch; returns them summed."""
     out = _prepare(spark, "batch_word_count", out_dir)
     finish(stream_text.stream_batch_word_count(stream_table(spark, tables_dir, "word_lines"), out, DRAIN_TRIGGER))
     return stream_text.summed_word_counts(spark, out)
 
 
 def stream_total_word_count(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Word totals since the start, re-published after every batch; returns the final totals."""
     out = _prepare(spark, "total_word_count", out_dir)
     finish(stream_text.stream_total_word_count(stream_table(spark, tables_dir, "word_lines"), out, DRAIN_TRIGGER))
     return stream_text.word_totals(spark, out)
 
 
 def stream_friend_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each friend line's user and friend count saved as ``(user,count)`` lines per batch; returns all rows."""
     out = _prepare(spark, "friend_counts", out_dir)
     finish(stream_text.stream_friend_counts(stream_table(spark, tables_dir, "friend_lines"), out, DRAIN_TRIGGER))
     return stream_text.friend_rows(spark, out)
 
 
 def running_sum(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The total of the number feed after every trigger; returns the final total and count."""
     out = _prepare(spark, "running_sum", out_dir)
     finish(stream_numbers.running_sum(stream_table(spark, tables_dir, "number_feed"), out, trigger=DRAIN_TRIGGER))
     return stream_numbers.latest_total(spark, out)
