@@ -27,3 +27,11 @@ def append_rows(df: DataFrame, path: str) -> None:
 def read_result(spark, path: str, schema: str) -> DataFrame:
     """Read a result table with its declared schema (empty when no rows were written)."""
     return spark.read.schema(schema).parquet(path)
+
+
+def empty_frame(spark, schema: str) -> DataFrame:
+    """An empty DataFrame with a flat ``name type, ...`` schema, built without Python-side rows."""
+    fields = [field.strip().split(" ", 1) for field in schema.split(",")]
+    return spark.range(0, numPartitions=1).selectExpr(
+        *[f"CAST(NULL AS {kind}) AS {name}" for name, kind in fields]
+    )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.operators import ads
-from clickflow.sinks.tables import read_result
+from clickflow.sinks.tables import empty_frame, read_result
 from clickflow.sources.kafka import distinct_records
 from clickflow.streaming.common import latest_per_key, start, write_batch
 
@@ -61,7 +61,7 @@ def stream_dynamic_blacklist(records: DataFrame, seed_blacklist: DataFrame, out_
     counts_path, bans_path = f"{out_dir}/counts", f"{out_dir}/bans"
     for path, schema in ((counts_path, COUNTS_SCHEMA), (bans_path, BANS_SCHEMA)):
         keys = ["date", "batch_id"] if path == counts_path else ["batch_id"]
-        spark.createDataFrame([], schema).write.mode("append").partitionBy(*keys).parquet(path)
+        empty_frame(spark, schema).write.mode("append").partitionBy(*keys).parquet(path)
     seed = seed_blacklist.select("user_id")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
@@ -71,7 +71,9 @@ def stream_dynamic_blacklist(records: DataFrame, seed_blacklist: DataFrame, out_
         earlier_bans = read_result(session, bans_path, BANS_SCHEMA).where(F.col("batch_id") < batch_id)
         banned = seed.unionByName(earlier_bans.select("user_id"))
         accepted = ads.drop_blacklisted(ads.parse_ad_clicks(batch), banned)
-        write_batch(ads.daily_user_ad_clicks(accepted), counts_path, batch_id, ("date",))
+        # One file per day and batch: the counters are small once aggregated.
+        counts_now = ads.daily_user_ad_clicks(accepted).repartition("date")
+        write_batch(counts_now, counts_path, batch_id, ("date",))
         counts = read_result(session, counts_path, COUNTS_SCHEMA).where(F.col("batch_id") <= batch_id)
         touched = counts.where(F.col("batch_id") == batch_id).select("date").distinct()
         totals = (
