@@ -369,9 +369,23 @@ def running_sum_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return numbers.running_sum_table(read_table(spark, tables_dir, "number_feed"))
 
 
-def read_city_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The city dimension with declared types (from its Parquet copy)."""
-    return read_table(spark, tables_dir, "city_info").select(
+CITY_COLUMNS = "city_id bigint, city_name string, area string"
+
+
+def read_city_table(spark: SparkSession, tables_dir: str, store=None) -> DataFrame:
+    """The whole city dimension with declared types.
+
+    With ``store`` (``clickflow.sources.jdbc.JdbcSettings``) the table is read
+    from the relational store with those types; otherwise from its Parquet copy
+    in ``tables_dir``.
+    """
+    if store is not None:
+        from clickflow.sources.jdbc import read_jdbc_table
+
+        cities = read_jdbc_table(spark, store, "city_info", schema=CITY_COLUMNS)
+    else:
+        cities = read_table(spark, tables_dir, "city_info")
+    return cities.select(
         F.col("city_id").cast("bigint"), F.col("city_name").cast("string"), F.col("area").cast("string")
     )
 
