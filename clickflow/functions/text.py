@@ -63,20 +63,27 @@ def kv_entries(text: Column) -> Column:
     return F.split(text, r"\|", -1)
 
 
-def kv_field(text: Column, key: str) -> Column:
-    """The value of ``key`` in a packed ``k=v|k=v`` record, or NULL.
+def kv_pairs(text: Column) -> Column:
+    """The counting ``[key, value]`` pairs of a packed ``k=v|k=v`` record, in order.
 
     An entry counts only if it splits on ``=`` into exactly two parts once
     trailing ``=`` are ignored, so ``a=`` and ``a=1=2`` never count and
-    ``a=1=`` gives ``1``. Entries are not trimmed. The first counting entry
-    with the key wins.
+    ``a=1=`` gives ``1``. Entries are not trimmed.
     """
-    pairs = F.filter(
+    return F.filter(
         F.transform(kv_entries(text), lambda entry: split_keep_leading(entry, "=")),
         lambda parts: F.size(parts) == 2,
     )
-    match = F.get(F.filter(pairs, lambda parts: parts[0] == F.lit(key)), 0)
-    return match[1]
+
+
+def pair_value(pairs: Column, key: str) -> Column:
+    """The value of the first pair with ``key``, or NULL."""
+    return F.get(F.filter(pairs, lambda parts: parts[0] == F.lit(key)), 0)[1]
+
+
+def kv_field(text: Column, key: str) -> Column:
+    """The value of ``key`` in a packed record: its first counting entry wins; NULL when none."""
+    return pair_value(kv_pairs(text), key)
 
 
 def kv_replace_first(text: Column, key: str, value: str) -> Column:
