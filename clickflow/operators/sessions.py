@@ -49,9 +49,9 @@ def session_summary(actions: DataFrame) -> DataFrame:
     fewer than two parsed times), ``step_length`` the row count with repeats.
     Keywords and categories are distinct and sorted.
     """
-    ts = strict_timestamp(F.col("action_time"))
     keyword = F.col("search_keyword")
-    summary = actions.groupBy("session_id").agg(
+    ts = F.col("_ts")
+    summary = actions.withColumn("_ts", strict_timestamp(F.col("action_time"))).groupBy("session_id").agg(
         F.min("user_id").alias("user_id"),
         F.min(ts).alias("start_time"),
         F.max(ts).alias("_last"),
@@ -277,8 +277,8 @@ def selected_session_lengths(rows: DataFrame, keyword_hit: Column, category_hit:
     One aggregation keyed by session computes the lengths and the session-wide
     conditions together, so selecting sessions needs no second pass.
     """
-    ts = strict_timestamp(F.col("action_time"))
-    per_session = rows.groupBy("session_id").agg(
+    ts = F.col("_ts")
+    per_session = rows.withColumn("_ts", strict_timestamp(F.col("action_time"))).groupBy("session_id").agg(
         F.count(F.lit(1)).alias("step_length"),
         F.min(ts).alias("_first"),
         F.max(ts).alias("_last"),
