@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.operators import ads
-from clickflow.sinks.tables import empty_frame, read_result
+from clickflow.sinks.tables import empty_frame, read_result, replace_partitions
 from clickflow.sources.kafka import distinct_records
 from clickflow.streaming.common import latest_per_key, start, write_batch
 
 COUNTS_SCHEMA = "date date, user_id bigint, ad_id bigint, click_count bigint, batch_id bigint"
 BANS_SCHEMA = "user_id bigint, banned_in_batch bigint, batch_id bigint"
+TOTALS_SCHEMA = "user_id bigint, ad_id bigint, click_count bigint, as_of_batch bigint, date date"
 CITY_SCHEMA = "date date, province_id bigint, city_id bigint, ad_id bigint, click_count bigint, batch_id bigint"
 TREND_SCHEMA = "window_start timestamp, window_end timestamp, ad_id bigint, click_count bigint, batch_id bigint"
 RANKING_SCHEMA = "province_id bigint, rank int, date date, ad_id bigint, click_count bigint"
@@ -48,47 +49,88 @@ def stream_dynamic_blacklist(records: DataFrame, seed_blacklist: DataFrame, out_
                              threshold: int = 100, trigger: dict | None = None):
     """Drop banned users' clicks, count the rest, and ban users reaching ``threshold``.
 
-    For micro-batch ``b``: the blacklist is the seed list plus every ban of an
-    earlier batch, re-read now; accepted clicks are counted per day, user and
-    ad and stored under ``b``; counts of batches up to ``b`` are summed for the
-    days this batch touched (the counter table is partitioned by day, so only
-    those days are read), and users reaching the threshold on one ad and
-    day who are not yet banned are stored as batch ``b``'s bans. Every write
-    replaces batch ``b``'s own partition and reads only earlier batches, so a
-    replayed batch reproduces the same rows and a ban is never lost or doubled.
+    For micro-batch ``b``:
+
+    1. The blacklist is the seed list plus every ban of an earlier batch, re-read now.
+    2. Accepted clicks are counted per day, user and ad and stored under ``b``
+       in ``<out_dir>/counts``.
+    3. The running totals of the days this batch touched are read from
+       ``<out_dir>/totals`` (partitioned by day, so only those days are read),
+       the batch's counts are added, and the days are rewritten with
+       ``as_of_batch = b``. A day already at ``b`` (a replayed batch whose
+       earlier attempt got that far) is kept as it is, so counts are never
+       added twice. The new totals are staged first, because a folder cannot
+       be overwritten while it is being read.
+    4. Users reaching the threshold on one ad and day who are not yet banned
+       are stored as batch ``b``'s bans.
+
+    Every write either replaces batch ``b``'s own partition or is guarded by
+    ``as_of_batch``, and reads see only earlier batches, so a replayed batch
+    reproduces the same rows and a ban is never lost or doubled. Each batch
+    reads and writes only the totals of the days it touched, however long the
+    stream has run.
     """
-    spark = records.sparkSession
-    counts_path, bans_path = f"{out_dir}/counts", f"{out_dir}/bans"
-    for path, schema in ((counts_path, COUNTS_SCHEMA), (bans_path, BANS_SCHEMA)):
-        keys = ["date", "batch_id"] if path == counts_path else ["batch_id"]
-        empty_frame(spark, schema).write.mode("append").partitionBy(*keys).parquet(path)
+    prepare_blacklist_tables(records.sparkSession, out_dir)
     seed = seed_blacklist.select("user_id")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        batch.persist()
-        write_batch(ads.rejected_ad_records(batch), f"{out_dir}/quarantine", batch_id)
-        earlier_bans = read_result(session, bans_path, BANS_SCHEMA).where(F.col("batch_id") < batch_id)
-        banned = seed.unionByName(earlier_bans.select("user_id"))
-        accepted = ads.drop_blacklisted(ads.parse_ad_clicks(batch), banned)
-        # One file per day and batch: the counters are small once aggregated.
-        counts_now = ads.daily_user_ad_clicks(accepted).repartition("date")
-        write_batch(counts_now, counts_path, batch_id, ("date",))
-        counts = read_result(session, counts_path, COUNTS_SCHEMA).where(F.col("batch_id") <= batch_id)
-        touched = counts.where(F.col("batch_id") == batch_id).select("date").distinct()
-        totals = (
-            counts.join(touched, "date", "left_semi")
-            .groupBy("date", "user_id", "ad_id")
-            .agg(F.sum("click_count").alias("click_count"))
-        )
-        new_bans = ads.detect_abusers(totals, threshold).join(banned, "user_id", "left_anti")
-        write_batch(new_bans.withColumn("banned_in_batch", F.lit(batch_id).cast("bigint")), bans_path, batch_id)
-        batch.unpersist()
+        blacklist_batch(batch, batch_id, seed, out_dir, threshold)
 
     writer = distinct_records(records).writeStream.foreachBatch(per_batch)
     return start(writer, f"{out_dir}/checkpoint", trigger)
 
 
+def prepare_blacklist_tables(spark, out_dir: str) -> None:
+    """Create the blacklist job's tables if they do not exist yet (appending nothing)."""
+    for name, schema, keys in (
+        ("counts", COUNTS_SCHEMA, ["batch_id"]),
+        ("bans", BANS_SCHEMA, ["batch_id"]),
+        ("totals", TOTALS_SCHEMA, ["date"]),
+    ):
+        empty_frame(spark, schema).write.mode("append").partitionBy(*keys).parquet(f"{out_dir}/{name}")
+
+
+def blacklist_batch(batch: DataFrame, batch_id: int, seed: DataFrame, out_dir: str, threshold: int) -> None:
+    """One micro-batch of ``stream_dynamic_blacklist`` over distinct records."""
+    counts_path, bans_path = f"{out_dir}/counts", f"{out_dir}/bans"
+    totals_path, staging_path = f"{out_dir}/totals", f"{out_dir}/totals_staging"
+    key = ["date", "user_id", "ad_id"]
+    session = batch.sparkSession
+    batch.persist()
+    write_batch(ads.rejected_ad_records(batch), f"{out_dir}/quarantine", batch_id)
+    earlier_bans = read_result(session, bans_path, BANS_SCHEMA).where(F.col("batch_id") < batch_id)
+    banned = seed.unionByName(earlier_bans.select("user_id"))
+    accepted = ads.drop_blacklisted(ads.parse_ad_clicks(batch), banned)
+    write_batch(ads.daily_user_ad_clicks(accepted), counts_path, batch_id)
+    now = read_result(session, counts_path, COUNTS_SCHEMA).where(F.col("batch_id") == batch_id)
+    days = [row.date for row in now.select("date").distinct().collect()]
+    new_bans = empty_frame(session, "user_id bigint")
+    if days:
+        before = read_result(session, totals_path, TOTALS_SCHEMA).where(F.col("date").isin(days))
+        applied = before.where(F.col("as_of_batch") == batch_id).select("date").distinct()
+        kept = before.join(applied, "date", "left_semi").select(*key, "click_count", "as_of_batch")
+        added = (
+            before.where(F.col("as_of_batch") < batch_id)
+            .select(*key, "click_count")
+            .unionByName(now.join(applied, "date", "left_anti").select(*key, "click_count"))
+            .groupBy(*key)
+            .agg(F.sum("click_count").cast("bigint").alias("click_count"))
+            .withColumn("as_of_batch", F.lit(batch_id).cast("bigint"))
+        )
+        (
+            kept.unionByName(added)
+            .repartition("date")
+            .write.mode("overwrite")
+            .partitionBy("date")
+            .parquet(staging_path)
+        )
+        staged = read_result(session, staging_path, TOTALS_SCHEMA)
+        replace_partitions(staged, totals_path, ["date"])
+        new_bans = ads.detect_abusers(staged, threshold).join(banned, "user_id", "left_anti")
+    write_batch(new_bans.withColumn("banned_in_batch", F.lit(batch_id).cast("bigint")), bans_path, batch_id)
+    batch.unpersist()
+
+
 def banned_users(spark, out_dir: str) -> DataFrame:
     """Users the stream banned, with the batch that banned them."""
     return read_result(spark, f"{out_dir}/bans", BANS_SCHEMA).select("user_id", "banned_in_batch")

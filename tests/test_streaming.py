@@ -174,3 +174,26 @@ def test_dynamic_blacklist_users_over_whole_table(spark, data_root):
     expected = ads.detect_abusers(batch.daily_user_ad_clicks(spark, tables), 3).join(seed, "user_id", "left_anti")
     assert got == {r.user_id for r in expected.collect()}
     assert len(got) > 0
+
+
+def test_replayed_blacklist_batch_changes_nothing(spark, scratch):
+    out = f"{scratch}/out"
+    seed = spark.createDataFrame([(99,)], "user_id bigint")
+    stream_ads.prepare_blacklist_tables(spark, out)
+    day2 = T0 + dt.timedelta(days=1)
+    first = spark.createDataFrame([click(i, user=7) for i in range(3)] + [click(3, user=8, when=day2)], LOG_SCHEMA)
+    second = spark.createDataFrame([click(10 + i, user=7) for i in range(2)] + [click(20, user=8, when=day2)], LOG_SCHEMA)
+    stream_ads.blacklist_batch(first, 0, seed, out, 4)
+    stream_ads.blacklist_batch(second, 1, seed, out, 4)
+
+    def state():
+        totals = read_result(spark, f"{out}/totals", stream_ads.TOTALS_SCHEMA)
+        return (
+            sorted((str(r.date), r.user_id, r.click_count) for r in totals.collect()),
+            sorted(tuple(r) for r in stream_ads.banned_users(spark, out).collect()),
+        )
+
+    once = state()
+    stream_ads.blacklist_batch(second, 1, seed, out, 4)
+    assert state() == once
+    assert once == ([("2026-03-01", 7, 5), ("2026-03-02", 8, 2)], [(7, 1)])
