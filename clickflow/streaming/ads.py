@@ -12,15 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.operators import ads
-from clickflow.sinks.tables import empty_frame, read_result, replace_partitions
+from clickflow.sinks.tables import empty_frame, read_result, replace_partitions, upsert_partitions
 from clickflow.sources.kafka import distinct_records
-from clickflow.streaming.common import latest_per_key, start, write_batch
+from clickflow.streaming.common import start, write_batch
 
 COUNTS_SCHEMA = "date date, user_id bigint, ad_id bigint, click_count bigint, batch_id bigint"
 BANS_SCHEMA = "user_id bigint, banned_in_batch bigint, batch_id bigint"
 TOTALS_SCHEMA = "user_id bigint, ad_id bigint, click_count bigint, as_of_batch bigint, date date"
-CITY_SCHEMA = "date date, province_id bigint, city_id bigint, ad_id bigint, click_count bigint, batch_id bigint"
-TREND_SCHEMA = "window_start timestamp, window_end timestamp, ad_id bigint, click_count bigint, batch_id bigint"
+CITY_SCHEMA = "province_id bigint, city_id bigint, ad_id bigint, click_count bigint, date date"
+TREND_SCHEMA = "window_start timestamp, window_end timestamp, ad_id bigint, click_count bigint, day date"
 RANKING_SCHEMA = "province_id bigint, rank int, date date, ad_id bigint, click_count bigint"
 
 
@@ -139,24 +139,30 @@ def banned_users(spark, out_dir: str) -> DataFrame:
 def stream_city_ad_clicks(records: DataFrame, blacklist: DataFrame, out_dir: str, trigger: dict | None = None):
     """Running clicks per event day, province, city and ad, without blacklisted users.
 
-    The totals live in the query's state, are never evicted (a click of any
-    age raises its own day), and after each batch the changed totals are
-    stored keyed by batch in ``<out_dir>/updates``.
+    The totals live in the query's state and are never evicted (a click of any
+    age raises its own day). After each batch the changed totals are merged
+    into ``<out_dir>/totals``, partitioned by day, so readers always see one
+    current row per key and a batch rewrites only the days it changed.
     """
     clicks = ads.drop_blacklisted(ads.parse_ad_clicks(distinct_records(records)), blacklist)
     totals = ads.city_ad_clicks(clicks)
+    path = f"{out_dir}/totals"
+    empty_frame(records.sparkSession, CITY_SCHEMA).write.mode("append").partitionBy("date").parquet(path)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out_dir}/updates", batch_id)
+        batch.persist()
+        upsert_partitions(batch, path, CITY_SCHEMA, ["date", "province_id", "city_id", "ad_id"], "date")
+        batch.unpersist()
 
     writer = totals.writeStream.outputMode("update").foreachBatch(per_batch)
     return start(writer, f"{out_dir}/checkpoint", trigger)
 
 
 def city_totals(spark, out_dir: str) -> DataFrame:
-    """The latest total of every day, province, city and ad."""
-    updates = read_result(spark, f"{out_dir}/updates", CITY_SCHEMA)
-    return latest_per_key(updates, ["date", "province_id", "city_id", "ad_id"], "click_count")
+    """The current total of every day, province, city and ad."""
+    return read_result(spark, f"{out_dir}/totals", CITY_SCHEMA).select(
+        "date", "province_id", "city_id", "ad_id", "click_count"
+    )
 
 
 def stream_top_ads(records: DataFrame, blacklist: DataFrame, out_dir: str, n: int = 3, trigger: dict | None = None):
@@ -186,7 +192,8 @@ def stream_ad_trend(records: DataFrame, out_dir: str, size: str = "1 hour", slid
     """Live clicks per ad over sliding event-time windows; later clicks than ``lateness`` are dropped.
 
     Window state is evicted once the click-time watermark passes a window's
-    end, so state stays bounded. Changed windows are stored per batch.
+    end, so state stays bounded. Changed windows are merged after each batch
+    into ``<out_dir>/windows``, partitioned by the window's start day.
     """
     # One watermark, on click time, bounds both the de-duplication state and the
     # window state; copies of a record share its click time. The stream carries
@@ -197,17 +204,23 @@ def stream_ad_trend(records: DataFrame, out_dir: str, size: str = "1 hour", slid
         .dropDuplicatesWithinWatermark(["kafka_partition", "kafka_offset"])
     )
     trend = ads.ad_trend(clicks, size, slide)
+    path = f"{out_dir}/windows"
+    empty_frame(records.sparkSession, TREND_SCHEMA).write.mode("append").partitionBy("day").parquet(path)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out_dir}/updates", batch_id)
+        changed = batch.withColumn("day", F.to_date("window_start")).persist()
+        upsert_partitions(changed, path, TREND_SCHEMA, ["window_start", "ad_id"], "day")
+        changed.unpersist()
 
     writer = trend.writeStream.outputMode("update").foreachBatch(per_batch)
     return start(writer, f"{out_dir}/checkpoint", trigger)
 
 
 def trend_windows(spark, out_dir: str) -> DataFrame:
-    updates = read_result(spark, f"{out_dir}/updates", TREND_SCHEMA)
-    return latest_per_key(updates, ["window_start", "window_end", "ad_id"], "click_count")
+    """The current count of every window and ad."""
+    return read_result(spark, f"{out_dir}/windows", TREND_SCHEMA).select(
+        "window_start", "window_end", "ad_id", "click_count"
+    )
 
 
 def store_records(records: DataFrame, out_dir: str, trigger: dict | None = None):

@@ -42,8 +42,3 @@ def write_batch(df: DataFrame, path: str, batch_id: int, leading_keys: tuple[str
 def write_batch_text(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch's ``value`` lines into a folder of its own, replacing it."""
     df.select("value").write.mode("overwrite").text(f"{path}/batch_id={batch_id}")
-
-
-def latest_per_key(log: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """From an update log keyed by batch, each key's value of its latest batch."""
-    return log.groupBy(*keys).agg(F.max_by(F.col(value), F.col("batch_id")).alias(value))

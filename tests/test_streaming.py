@@ -197,3 +197,18 @@ def test_replayed_blacklist_batch_changes_nothing(spark, scratch):
     stream_ads.blacklist_batch(second, 1, seed, out, 4)
     assert state() == once
     assert once == ([("2026-03-01", 7, 5), ("2026-03-02", 8, 2)], [(7, 1)])
+
+
+def test_upsert_replaces_keys_only_in_touched_partitions(spark, scratch):
+    from clickflow.sinks.tables import empty_frame, upsert_partitions
+
+    path, schema = f"{scratch}/t", "k bigint, v bigint, day date"
+    empty_frame(spark, schema).write.mode("append").partitionBy("day").parquet(path)
+    d1, d2 = dt.date(2026, 3, 1), dt.date(2026, 3, 2)
+    first = spark.createDataFrame([(1, 10, d1), (2, 20, d1), (3, 30, d2)], schema)
+    upsert_partitions(first, path, schema, ["k", "day"], "day")
+    update = spark.createDataFrame([(2, 21, d1), (4, 40, d1)], schema)
+    upsert_partitions(update, path, schema, ["k", "day"], "day")
+    upsert_partitions(update, path, schema, ["k", "day"], "day")
+    got = sorted(tuple(r) for r in read_result(spark, path, schema).select("k", "v").collect())
+    assert got == [(1, 10), (2, 21), (3, 30), (4, 40)]
