@@ -53,11 +53,6 @@ def integer_items(text: Column) -> Column:
     return F.filter(items, lambda item: item.isNotNull())
 
 
-def comma_items(text: Column) -> Column:
-    """Split a comma-joined multi-select parameter into its untrimmed items."""
-    return F.split(text, ",", -1)
-
-
 def kv_entries(text: Column) -> Column:
     """Split a packed ``k=v|k=v`` record into its entries, unchanged."""
     return F.split(text, r"\|", -1)

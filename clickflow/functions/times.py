@@ -36,11 +36,6 @@ def strict_timestamp(text: Column) -> Column:
     return F.when(text.rlike(_TIME_SHAPE), F.try_to_timestamp(text, F.lit(TIME_FORMAT)))
 
 
-def epoch_seconds(ts: Column) -> Column:
-    """Whole seconds since the epoch."""
-    return F.unix_seconds(ts)
-
-
 def time_keys(ts: Column) -> dict[str, Column]:
     """The grouping-key columns of ``TIME_KEY_FORMATS`` for a timestamp."""
     return {name: F.date_format(ts, fmt) for name, fmt in TIME_KEY_FORMATS.items()}

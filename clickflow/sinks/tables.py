@@ -20,11 +20,6 @@ def replace_partitions(df: DataFrame, path: str, keys: list[str]) -> None:
     )
 
 
-def append_rows(df: DataFrame, path: str) -> None:
-    """Append ``df`` to a Parquet table."""
-    df.write.mode("append").parquet(path)
-
-
 def read_result(spark, path: str, schema: str) -> DataFrame:
     """Read a result table with its declared schema (empty when no rows were written)."""
     return spark.read.schema(schema).parquet(path)

@@ -38,9 +38,6 @@ SCHEMAS = {
     "session_digest": "record_id bigint, value string",
 }
 
-ACTION_COLUMNS = [c.split()[0] for c in SCHEMAS["user_visit_action"].split(", ")]
-
-
 def table_path(tables_dir: str, name: str) -> str:
     """Location of table ``name`` inside a tables folder."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"

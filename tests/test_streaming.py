@@ -212,3 +212,17 @@ def test_upsert_replaces_keys_only_in_touched_partitions(spark, scratch):
     upsert_partitions(update, path, schema, ["k", "day"], "day")
     got = sorted(tuple(r) for r in read_result(spark, path, schema).select("k", "v").collect())
     assert got == [(1, 10), (2, 21), (3, 30), (4, 40)]
+
+
+def test_friend_counts_from_a_stream_of_text_files(spark, scratch):
+    from clickflow.sources.files import stream_text_lines
+
+    folder, out = f"{scratch}/lines", f"{scratch}/out"
+    # Made-up friend lists for the test.
+    for lines in (["user,friends", "5000000001,1 2 3"], ["5000000002,", "", "5000000001,1 2 3"]):
+        spark.createDataFrame([(v,) for v in lines], "value string").coalesce(1).write.mode("append").text(folder)
+    finish(stream_text.stream_friend_counts(stream_text_lines(spark, folder, 1), out, DRAIN_TRIGGER))
+    got = sorted(tuple(r) for r in stream_text.friend_rows(spark, out).collect())
+    assert got == [(5000000001, 3), (5000000001, 3), (5000000002, 0)]
+    batches = sorted(r.value for r in spark.read.text(f"{out}/lines/batch_id=1").collect())
+    assert batches == ["(5000000001,3)", "(5000000002,0)"]
