@@ -356,3 +356,25 @@ def test_line_messages_are_keyless_and_exact(spark):
     lines = spark.createDataFrame([("user,friends",), ("",), (" 1,2 ",), (" 1,2 ",)], "value string")
     got = [tuple(r) for r in line_messages(lines).collect()]
     assert sorted(got, key=str) == sorted([(None, "user,friends"), (None, ""), (None, " 1,2 "), (None, " 1,2 ")], key=str)
+
+
+def test_all_tasks_with_open_long_and_reversed_ranges(spark):
+    from clickflow.plans.tasks import all_tasks_top_categories, session_task_table
+
+    users = spark.createDataFrame(
+        [(1, "u", "n", 30, "engineer", "x", "male")],
+        "user_id bigint, username string, name string, age int, professional string, city string, sex string",
+    )
+    rows = [action(session_id=1, click=5, date="2026-03-05"), action(session_id=2, click=6, date="2026-03-20"),
+            action(session_id=3, click=7, date="bad")]
+    tasks = spark.createDataFrame(
+        [(1, "session", '{"startDate": ["2026-03-01"], "endDate": ["2026-03-10"]}'),
+         (2, "session", '{"endDate": ["2026-03-10"]}'),
+         (3, "session", '{"startDate": ["1990-01-01"], "endDate": ["2030-01-01"]}'),
+         (4, "session", '{"startDate": ["2026-03-30"], "endDate": ["2026-03-01"]}'),
+         (5, "session", "{}")],
+        "task_id bigint, task_type string, task_param string",
+    )
+    answerable, _ = session_task_table(tasks)
+    got = sorted((r.task_id, r.category_id) for r in all_tasks_top_categories(actions_df(spark, rows), users, answerable).collect())
+    assert got == [(1, 5), (2, 5), (3, 5), (3, 6), (5, 5), (5, 6), (5, 7)]
