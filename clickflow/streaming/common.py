@@ -29,14 +29,10 @@ def finish(query: StreamingQuery) -> None:
         raise RuntimeError(f"streaming query failed: {error}")
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int, leading_keys: tuple[str, ...] = ()) -> None:
-    """Store one micro-batch's rows under ``batch_id``, replacing an earlier attempt.
-
-    ``leading_keys`` partition the table ahead of the batch id (for example by
-    day), so readers that need only some days prune the rest.
-    """
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Store one micro-batch's rows under ``batch_id``, replacing an earlier attempt."""
     keyed = df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    replace_partitions(keyed, path, [*leading_keys, "batch_id"])
+    replace_partitions(keyed, path, ["batch_id"])
 
 
 def write_batch_text(df: DataFrame, path: str, batch_id: int) -> None:
