@@ -169,17 +169,30 @@ def stream_top_ads(records: DataFrame, blacklist: DataFrame, out_dir: str, n: in
     """After each batch, re-rank day-and-ad totals per province and publish the top ``n``.
 
     The running totals are kept per day, province and ad (the city totals
-    summed over cities). Ranking needs every total, not only changed ones, so
-    the aggregate runs in complete mode and each batch replaces the published
-    ranking in ``<out_dir>/ranking``.
+    summed over cities) in the query's state, and each batch emits only the
+    totals it changed. Totals never decrease, so a row outside a province's
+    published top ``n`` can only enter it by changing: the new ranking is the
+    top ``n`` of the published rows and the changed rows together. Each batch
+    therefore ranks at most ``n`` rows per province plus its own changes,
+    however many totals exist. The ranking is staged, then replaces
+    ``<out_dir>/ranking``; replaying a batch's changes gives the same ranking.
     """
     clicks = ads.drop_blacklisted(ads.parse_ad_clicks(distinct_records(records)), blacklist)
     totals = clicks.groupBy("date", "province_id", "ad_id").agg(F.count(F.lit(1)).alias("click_count"))
+    ranking_path, staging_path = f"{out_dir}/ranking", f"{out_dir}/ranking_staging"
+    empty_frame(records.sparkSession, RANKING_SCHEMA).write.mode("append").parquet(ranking_path)
+    key = ["date", "province_id", "ad_id"]
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        ads.top_ads_by_province(batch, n).write.mode("overwrite").parquet(f"{out_dir}/ranking")
+        session = batch.sparkSession
+        published = read_result(session, ranking_path, RANKING_SCHEMA).select(*key, "click_count")
+        candidates = published.join(batch.select(*key), key, "left_anti").unionByName(
+            batch.select(*key, "click_count")
+        )
+        ads.top_ads_by_province(candidates, n).write.mode("overwrite").parquet(staging_path)
+        read_result(session, staging_path, RANKING_SCHEMA).write.mode("overwrite").parquet(ranking_path)
 
-    writer = totals.writeStream.outputMode("complete").foreachBatch(per_batch)
+    writer = totals.writeStream.outputMode("update").foreachBatch(per_batch)
     return start(writer, f"{out_dir}/checkpoint", trigger)
 
 

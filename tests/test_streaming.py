@@ -226,3 +226,25 @@ def test_friend_counts_from_a_stream_of_text_files(spark, scratch):
     assert got == [(5000000001, 3), (5000000001, 3), (5000000002, 0)]
     batches = sorted(r.value for r in spark.read.text(f"{out}/lines/batch_id=1").collect())
     assert batches == ["(5000000001,3)", "(5000000002,0)"]
+
+
+def test_top_ads_ranking_follows_growing_totals(spark, scratch):
+    from clickflow.operators import ads
+
+    folder, out = f"{scratch}/log", f"{scratch}/out"
+    blacklist = spark.createDataFrame([(99,)], "user_id bigint")
+    rng = random.Random(7)
+    offset, everything = 0, []
+    for _ in range(4):
+        rows = []
+        for _ in range(60):
+            ad, day, province = rng.choice([1, 2, 3, 4]), rng.choice([0, 1]), rng.choice([1, 2])
+            rows.append(click(offset, user=rng.choice([1, 2, 99]), ad=ad, when=T0 + dt.timedelta(days=day), province=province))
+            offset += 1
+        everything += rows
+        add_file(spark, folder, rows)
+    finish(stream_ads.stream_top_ads(source(spark, folder), blacklist, out, 2, DRAIN_TRIGGER))
+    got = sorted(tuple(r) for r in stream_ads.published_ranking(spark, out).collect())
+    clicks = ads.drop_blacklisted(ads.parse_ad_clicks(spark.createDataFrame(everything, LOG_SCHEMA)), blacklist)
+    want = ads.top_ads_by_province(ads.province_ad_clicks(ads.city_ad_clicks(clicks)), 2)
+    assert got == sorted(tuple(r) for r in want.collect())
