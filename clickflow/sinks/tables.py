@@ -10,10 +10,15 @@ def replace_partitions(df: DataFrame, path: str, keys: list[str]) -> None:
     """Write ``df`` partitioned by ``keys``, replacing only the partitions it touches.
 
     Rows of other keys already in the table stay, so re-running one task or
-    replaying one micro-batch replaces exactly its own earlier output.
+    replaying one micro-batch replaces exactly its own earlier output. The
+    rows are rebalanced on the keys first, so each table partition is written
+    by a few tasks of the advisory size instead of every upstream task writing
+    a small file into every partition; adaptive execution splits a key that
+    holds too many rows and merges small ones.
     """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *keys)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*keys)
         .parquet(path)
@@ -52,5 +57,5 @@ def upsert_partitions(updates: DataFrame, path: str, schema: str, keys: list[str
         updates.select(*columns)
     )
     staging = f"{path.rstrip('/')}_staging"
-    merged.repartition(partition_column).write.mode("overwrite").partitionBy(partition_column).parquet(staging)
+    merged.hint("rebalance", partition_column).write.mode("overwrite").partitionBy(partition_column).parquet(staging)
     replace_partitions(read_result(spark, staging, schema), path, [partition_column])

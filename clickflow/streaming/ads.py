@@ -119,7 +119,7 @@ def blacklist_batch(batch: DataFrame, batch_id: int, seed: DataFrame, out_dir: s
         )
         (
             kept.unionByName(added)
-            .repartition("date")
+            .hint("rebalance", "date")
             .write.mode("overwrite")
             .partitionBy("date")
             .parquet(staging_path)
