@@ -1 +1 @@
-"""streaming."""
+"""Structured Streaming jobs over broker records, text lines and number feeds."""
