@@ -140,8 +140,39 @@ def top_ads_by_province_daily(province_counts: DataFrame, n: int = 3) -> DataFra
     )
 
 
-def ad_trend(clicks: DataFrame, size: str = "1 hour", slide: str = "10 minutes") -> DataFrame:
-    """Clicks per ad in sliding windows of click time aligned to the epoch."""
+def ad_trend(clicks: DataFrame, size_seconds: int = 3600, slide_seconds: int = 600) -> DataFrame:
+    """Clicks per ad in windows of ``size_seconds`` sliding every ``slide_seconds``, aligned to the epoch.
+
+    A window holds the clicks with ``window_start <= ts < window_end``. When
+    the size is a whole number of slides, clicks are first counted per ad and
+    slide-long bucket (with map-side partial counts), and each bucket's count
+    is then added to the windows covering it: the fan-out into overlapping
+    windows applies to bucket counts, not to every click.
+    """
+    if size_seconds % slide_seconds:
+        return window_counts(clicks, f"{size_seconds} seconds", f"{slide_seconds} seconds")
+    second = F.unix_seconds(F.col("ts"))
+    buckets = clicks.groupBy((second - F.pmod(second, F.lit(slide_seconds))).alias("_bucket"), "ad_id").agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    offsets = F.sequence(F.lit(0), F.lit(size_seconds - slide_seconds), F.lit(slide_seconds))
+    starts = buckets.select(
+        F.explode(F.transform(offsets, lambda offset: F.col("_bucket") - offset)).alias("_start"), "ad_id", "_n"
+    )
+    return (
+        starts.groupBy("_start", "ad_id")
+        .agg(F.sum("_n").cast("bigint").alias("click_count"))
+        .select(
+            F.timestamp_seconds("_start").alias("window_start"),
+            F.timestamp_seconds(F.col("_start") + size_seconds).alias("window_end"),
+            "ad_id",
+            "click_count",
+        )
+    )
+
+
+def window_counts(clicks: DataFrame, size: str = "1 hour", slide: str = "10 minutes") -> DataFrame:
+    """Clicks per ad in Spark's sliding event-time windows (the streaming form, evictable by watermark)."""
     return (
         clicks.groupBy(F.window("ts", size, slide), "ad_id")
         .agg(F.count(F.lit(1)).alias("click_count"))

@@ -216,7 +216,7 @@ def stream_ad_trend(records: DataFrame, out_dir: str, size: str = "1 hour", slid
         .withWatermark("ts", lateness)
         .dropDuplicatesWithinWatermark(["kafka_partition", "kafka_offset"])
     )
-    trend = ads.ad_trend(clicks, size, slide)
+    trend = ads.window_counts(clicks, size, slide)
     path = f"{out_dir}/windows"
     empty_frame(records.sparkSession, TREND_SCHEMA).write.mode("append").partitionBy("day").parquet(path)
 

@@ -378,3 +378,20 @@ def test_all_tasks_with_open_long_and_reversed_ranges(spark):
     answerable, _ = session_task_table(tasks)
     got = sorted((r.task_id, r.category_id) for r in all_tasks_top_categories(actions_df(spark, rows), users, answerable).collect())
     assert got == [(1, 5), (2, 5), (3, 5), (3, 6), (5, 5), (5, 6), (5, 7)]
+
+
+def test_bucketed_trend_equals_direct_sliding_windows(spark):
+    import random
+
+    rng = random.Random(11)
+    base = dt.datetime(2026, 3, 1)
+    rows = [(0, i, base + dt.timedelta(seconds=rng.randint(0, 20000), milliseconds=rng.randint(0, 999)),
+             dt.date(2026, 3, 1), 1, 1, 1, rng.choice([1, 2, 3])) for i in range(500)]
+    clicks = spark.createDataFrame(
+        rows,
+        "kafka_partition int, kafka_offset bigint, ts timestamp, date date, province_id bigint, city_id bigint, user_id bigint, ad_id bigint",
+    )
+    for size, slide in ((3600, 600), (900, 600)):
+        got = sorted(tuple(r) for r in ads.ad_trend(clicks, size, slide).collect())
+        want = sorted(tuple(r) for r in ads.window_counts(clicks, f"{size} seconds", f"{slide} seconds").collect())
+        assert got == want
