@@ -395,3 +395,17 @@ def test_bucketed_trend_equals_direct_sliding_windows(spark):
         got = sorted(tuple(r) for r in ads.ad_trend(clicks, size, slide).collect())
         want = sorted(tuple(r) for r in ads.window_counts(clicks, f"{size} seconds", f"{slide} seconds").collect())
         assert got == want
+
+
+def test_broker_rows_become_records(spark):
+    from clickflow.sources.kafka import record_columns
+
+    raw = spark.createDataFrame(
+        [(None, bytearray("1772323384660,8,1,4,20", "utf-8"), "ad-clicks", 3, 17, dt.datetime(2026, 3, 1), 0),
+         (None, None, "ad-clicks", 3, 18, dt.datetime(2026, 3, 1), 0)],
+        "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int",
+    )
+    got = [tuple(r) for r in record_columns(raw).orderBy("kafka_offset").collect()]
+    assert got == [("ad-clicks", 3, 17, dt.datetime(2026, 3, 1), "1772323384660,8,1,4,20"),
+                   ("ad-clicks", 3, 18, dt.datetime(2026, 3, 1), None)]
+    assert ads.parse_ad_clicks(record_columns(raw)).count() == 1
