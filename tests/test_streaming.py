@@ -248,3 +248,26 @@ def test_top_ads_ranking_follows_growing_totals(spark, scratch):
     clicks = ads.drop_blacklisted(ads.parse_ad_clicks(spark.createDataFrame(everything, LOG_SCHEMA)), blacklist)
     want = ads.top_ads_by_province(ads.province_ad_clicks(ads.city_ad_clicks(clicks)), 2)
     assert got == sorted(tuple(r) for r in want.collect())
+
+
+def test_running_sum_survives_a_restart(spark, scratch):
+    from clickflow.streaming import numbers as stream_numbers
+
+    folder, out = f"{scratch}/feed", f"{scratch}/out"
+    schema = "seq bigint, emitted_at timestamp, number bigint"
+
+    def emit(rows):
+        spark.createDataFrame([(s, T0 + dt.timedelta(seconds=s), n) for s, n in rows], schema).coalesce(1).write.mode(
+            "append"
+        ).parquet(folder)
+
+    def feed():
+        return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(folder)
+
+    emit([(0, 5), (1, None), (2, -2)])
+    emit([(2, -2), (3, 10)])
+    finish(stream_numbers.running_sum(feed(), out, trigger=DRAIN_TRIGGER))
+    assert tuple(stream_numbers.latest_total(spark, out).collect()[0]) == (13, 3)
+    emit([(4, 1), (3, 10)])
+    finish(stream_numbers.running_sum(feed(), out, trigger=DRAIN_TRIGGER))
+    assert tuple(stream_numbers.latest_total(spark, out).collect()[0]) == (14, 4)
