@@ -59,3 +59,43 @@ def test_task_job_fails_for_missing_and_malformed_tasks(spark, tables):
     if rows:
         with pytest.raises(TaskError):
             jobs.session_top_categories_job(spark, tables, task_id=rows[0].task_id)
+
+
+BATCH_QUERIES = [
+    name for name in dir(batch)
+    if not name.startswith("_") and callable(getattr(batch, name))
+    and getattr(getattr(batch, name), "__module__", "") == batch.__name__
+    and name not in ("word_count_file_job", "load_user_visit_action", "parse_ad_clicks", "detect_abusers")
+]
+
+
+@pytest.mark.parametrize("name", BATCH_QUERIES)
+def test_no_pairing_joins_or_python(spark, tables, name):
+    text = plan_text(getattr(batch, name)(spark, tables))
+    for forbidden in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "FlatMapGroupsInPandas"):
+        assert forbidden not in text, forbidden
+
+
+def test_all_tasks_pair_by_day_with_an_equi_join(spark, tables):
+    from clickflow.plans.tasks import all_tasks_top_categories, session_task_table
+    from clickflow.sources.tables import read_table
+
+    answerable, _ = session_task_table(read_table(spark, tables, "task"))
+    df = all_tasks_top_categories(
+        read_table(spark, tables, "user_visit_action"), read_table(spark, tables, "user_info"), answerable
+    )
+    text = plan_text(df)
+    assert "BroadcastNestedLoopJoin" not in text and "CartesianProduct" not in text
+    assert text.count("user_visit_action.parquet]") == 1
+
+
+def test_task_dates_reach_the_scan(spark, tables):
+    from clickflow.operators.sessions import SessionFilter
+    from clickflow.plans.tasks import session_top_categories
+    from clickflow.sources.tables import read_table
+
+    f = SessionFilter(start_date="2026-03-05", end_date="2026-03-09", category_ids="1,2")
+    df = session_top_categories(read_table(spark, tables, "user_visit_action"), read_table(spark, tables, "user_info"), f, 1)
+    text = plan_text(df)
+    assert "GreaterThanOrEqual(date,2026-03-05)" in text and "LessThanOrEqual(date,2026-03-09)" in text
+    assert text.count("user_visit_action.parquet]") == 1
