@@ -44,11 +44,18 @@ def read_jdbc_table(
     num_partitions: int | None = None,
     schema: str | None = None,
 ) -> DataFrame:
-    """Load a whole table; slice it across tasks when a partition column is given."""
+    """Load a whole table; slice it across tasks when a partition column is given.
+
+    Without explicit bounds, the column's minimum and maximum are looked up
+    first (one single-row query), so the slices cover every row; rows outside
+    the bounds would still be read, by the first and last slice.
+    """
     reader = spark.read.format("jdbc").options(**store.as_options()).option("dbtable", table)
     if schema is not None:
         reader = reader.option("customSchema", schema)
-    if partition_column is not None:
+    if partition_column is not None and (lower_bound is None or upper_bound is None):
+        lower_bound, upper_bound = column_bounds(spark, store, table, partition_column)
+    if partition_column is not None and lower_bound is not None:
         reader = (
             reader.option("partitionColumn", partition_column)
             .option("lowerBound", lower_bound)
@@ -68,3 +75,10 @@ def append_jdbc(df: DataFrame, store: JdbcSettings, table: str, batch_size: int
         .mode("append")
         .save()
     )
+
+
+def column_bounds(spark: SparkSession, store: JdbcSettings, table: str, column: str) -> tuple:
+    """The minimum and maximum of a numeric column, read with one aggregate query in the store."""
+    query = f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}"
+    row = spark.read.format("jdbc").options(**store.as_options()).option("query", query).load().collect()[0]
+    return row["lo"], row["hi"]
