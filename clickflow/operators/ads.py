@@ -115,6 +115,15 @@ def province_ad_clicks(city_counts: DataFrame) -> DataFrame:
     )
 
 
+def province_clicks(clicks: DataFrame) -> DataFrame:
+    """Clicks per day, province and ad counted straight from clicks.
+
+    Equal to summing the city totals over cities, with one aggregation and one
+    shuffle instead of two.
+    """
+    return clicks.groupBy("date", "province_id", "ad_id").agg(F.count(F.lit(1)).alias("click_count"))
+
+
 def top_ads_by_province(province_counts: DataFrame, n: int = 3) -> DataFrame:
     """Per province, the ``n`` largest day-and-ad totals, all days competing together.
 

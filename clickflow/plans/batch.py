@@ -298,18 +298,18 @@ def city_ad_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def province_ad_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clicks per day, province and ad without blacklisted users."""
+    """Clicks per day, province and ad without blacklisted users (city totals summed over cities)."""
     return ads.province_ad_clicks(ads.city_ad_clicks(_clean_clicks(spark, tables_dir)))
 
 
 def top_ads_by_province(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
     """Per province, the ``n`` largest day-and-ad totals, all days competing together."""
-    return ads.top_ads_by_province(province_ad_clicks(spark, tables_dir), n)
+    return ads.top_ads_by_province(ads.province_clicks(_clean_clicks(spark, tables_dir)), n)
 
 
 def top_ads_by_province_daily(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
     """Per day and province, the ``n`` ads with most clicks."""
-    return ads.top_ads_by_province_daily(province_ad_clicks(spark, tables_dir), n)
+    return ads.top_ads_by_province_daily(ads.province_clicks(_clean_clicks(spark, tables_dir)), n)
 
 
 def ad_trend(spark: SparkSession, tables_dir: str) -> DataFrame:

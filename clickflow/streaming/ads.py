@@ -178,7 +178,7 @@ def stream_top_ads(records: DataFrame, blacklist: DataFrame, out_dir: str, n: in
     ``<out_dir>/ranking``; replaying a batch's changes gives the same ranking.
     """
     clicks = ads.drop_blacklisted(ads.parse_ad_clicks(distinct_records(records)), blacklist)
-    totals = clicks.groupBy("date", "province_id", "ad_id").agg(F.count(F.lit(1)).alias("click_count"))
+    totals = ads.province_clicks(clicks)
     ranking_path, staging_path = f"{out_dir}/ranking", f"{out_dir}/ranking_staging"
     empty_frame(records.sparkSession, RANKING_SCHEMA).write.mode("append").parquet(ranking_path)
     key = ["date", "province_id", "ad_id"]
