@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def replace_partitions(df: DataFrame, path: str, keys: list[str]) -> None:
+def replace_partitions(df: DataFrame, path: str, keys: list[str], rebalance: bool = True) -> None:
     """Write ``df`` partitioned by ``keys``, replacing only the partitions it touches.
 
     Rows of other keys already in the table stay, so re-running one task or
@@ -14,10 +14,11 @@ def replace_partitions(df: DataFrame, path: str, keys: list[str]) -> None:
     rows are rebalanced on the keys first, so each table partition is written
     by a few tasks of the advisory size instead of every upstream task writing
     a small file into every partition; adaptive execution splits a key that
-    holds too many rows and merges small ones.
+    holds too many rows and merges small ones. Data read back from a table
+    already laid out by the same keys is written as it is (``rebalance=False``).
     """
     (
-        df.hint("rebalance", *keys)
+        (df.hint("rebalance", *keys) if rebalance else df)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*keys)
@@ -58,4 +59,4 @@ def upsert_partitions(updates: DataFrame, path: str, schema: str, keys: list[str
     )
     staging = f"{path.rstrip('/')}_staging"
     merged.hint("rebalance", partition_column).write.mode("overwrite").partitionBy(partition_column).parquet(staging)
-    replace_partitions(read_result(spark, staging, schema), path, [partition_column])
+    replace_partitions(read_result(spark, staging, schema), path, [partition_column], rebalance=False)

@@ -125,7 +125,7 @@ def blacklist_batch(batch: DataFrame, batch_id: int, seed: DataFrame, out_dir: s
             .parquet(staging_path)
         )
         staged = read_result(session, staging_path, TOTALS_SCHEMA)
-        replace_partitions(staged, totals_path, ["date"])
+        replace_partitions(staged, totals_path, ["date"], rebalance=False)
         new_bans = ads.detect_abusers(staged, threshold).join(banned, "user_id", "left_anti")
     write_batch(new_bans.withColumn("banned_in_batch", F.lit(batch_id).cast("bigint")), bans_path, batch_id)
     batch.unpersist()
