@@ -271,3 +271,14 @@ def test_running_sum_survives_a_restart(spark, scratch):
     emit([(4, 1), (3, 10)])
     finish(stream_numbers.running_sum(feed(), out, trigger=DRAIN_TRIGGER))
     assert tuple(stream_numbers.latest_total(spark, out).collect()[0]) == (14, 4)
+
+
+def test_blacklist_stream_quarantines_bad_records(spark, scratch):
+    out = f"{scratch}/out"
+    seed = spark.createDataFrame([(99,)], "user_id bigint")
+    stream_ads.prepare_blacklist_tables(spark, out)
+    bad = [("ad-clicks", 0, 50, T0, None), ("ad-clicks", 0, 51, T0, "1,2"), ("ad-clicks", 0, 52, T0, "1;2;3;4;5")]
+    batch = spark.createDataFrame([click(0, user=1)] + bad, LOG_SCHEMA)
+    stream_ads.blacklist_batch(batch, 0, seed, out, 100)
+    got = sorted((r.kafka_offset, r.reason) for r in spark.read.parquet(f"{out}/quarantine").collect())
+    assert got == [(50, "missing"), (51, "short"), (52, "short")]
