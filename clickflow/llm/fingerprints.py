@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Random parts of the lexicon: `PARTS_EACH` for each share of it that a part holds. Small parts suit long documents.
-PART_SHARES = (8, 32, 128, 512)
-PARTS_EACH = 8
+PART_SHARES = (32, 128, 512)
+PARTS_EACH = 16
 #: Terms count that occur in at least one of so many documents, and in at most a tenth of all. As
 #: a document has a few hundred distinct terms, the lexicon holds a few hundred thousand at most.
 RAREST = 1000

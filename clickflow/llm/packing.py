@@ -103,11 +103,9 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int) -> DataFrame:
 
 def best_pattern(worth: np.ndarray, capacity: int) -> np.ndarray:
     """How many pieces of each size fill a sequence with the greatest total worth (an unbounded knapsack)."""
-    sizes = np.arange(1, len(worth) + 1)
     total, chosen = np.zeros(capacity + 1), np.zeros(capacity + 1, dtype=np.int64)
     for room in range(1, capacity + 1):
-        fits = sizes[:room]
-        values = worth[: len(fits)] + total[room - fits]
+        values = worth[:room] + total[room - 1 :: -1] if room > 1 else worth[:1]
         best = int(values.argmax())
         total[room], chosen[room] = (values[best], best + 1) if values[best] > total[room - 1] else (total[room - 1], 0)
     pattern, room = np.zeros(len(worth), dtype=np.int64), capacity

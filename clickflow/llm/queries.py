@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.llm import bpe, fingerprints, language, packing, quality, token_counts
+from clickflow.llm import bpe, fingerprints, jaccard, language, neighbours, packing, quality, substrings, token_counts
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -69,3 +69,20 @@ def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
     """A fingerprint of every document, held against an edited version and the next document."""
     return fingerprints.compare_edited(read(spark, folder, "documents"))
+
+
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates of every document."""
+    return jaccard.near_duplicate_groups(read(spark, folder, "documents"))
+
+
+def link_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and group of every embedding among those of its label."""
+    return neighbours.near_duplicates(read(spark, folder, "embeddings"))
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words every document loses to passages that occurred earlier, and a digest of the rest."""
+    summary, changed = substrings.repeated_passages(read(spark, folder, "documents"), least=20)
+    both = summary.join(changed.drop("kept_text"), "doc_id", "left")
+    return both.select("doc_id", "n_words", F.coalesce("n_removed", F.lit(0)).alias("n_removed"), F.coalesce("kept_sha256", "words_sha256").alias("kept_sha256"))
