@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickflow.llm.tables import written
+
 #: Random parts of the lexicon: `PARTS_EACH` for each share of it that a part holds. Small parts suit long documents.
 PART_SHARES = (32, 128, 512)
 PARTS_EACH = 16
@@ -24,17 +26,20 @@ BLOCK_BITS = 10
 
 
 def terms(text: Column) -> Column:
-    """Distinct runs of letters and digits, in lower case."""
-    return F.array_distinct(F.split(F.lower(text), r"[^\p{L}\p{N}]+"))
+    """Distinct runs of letters and digits, in lower case, and the empty term."""
+    return F.array_distinct(F.split(F.concat(F.lower(text), F.lit(" ")), r"[^\p{L}\p{N}]+"))
 
 
 def medium_terms(docs: DataFrame) -> DataFrame:
-    """The lexicon: `term`, and a row for each `part` of the lexicon that holds it, with the term's `hash`."""
+    """The lexicon: `term`, and a row for each `part` of the lexicon that holds it, with the term's `hash`.
+
+    The empty term, which every text has, is in part -1 alone.
+    """
     total = docs.count()
     counted = docs.select(F.explode(terms(F.col("text"))).alias("term")).where("term <> ''").groupBy("term").count()
     band = counted.where((F.col("count") >= max(2, total // RAREST)) & (F.col("count") <= max(2, total // COMMONEST)))
     parts = F.array(*(F.when(F.pmod(F.xxhash64("term", F.lit(i)), F.lit(share)) == 0, F.lit(i)) for i, share in enumerate(s for s in PART_SHARES for _ in range(PARTS_EACH))))
-    return band.select("term", F.explode(F.array_compact(parts)).alias("part"), F.xxhash64("term").alias("hash"))
+    return band.select("term", F.explode(F.array_compact(parts)).alias("part"), F.xxhash64("term").alias("hash")).union(docs.sparkSession.range(1).select(F.lit(""), F.lit(-1), F.lit(0).cast("long")))
 
 
 def following_blocks(blocks: DataFrame) -> DataFrame:
@@ -55,15 +60,16 @@ def with_next(docs: DataFrame) -> DataFrame:
     Texts move once, to their block of ids. Documents without an id are left out.
     """
     blocked = docs.where(F.col("doc_id").isNotNull()).select(F.shiftright(F.col("doc_id").cast("long"), BLOCK_BITS).alias("block"), F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    own = F.struct("doc_id", "text")
-    firsts = blocked.groupBy(F.col("block").alias("next_block")).agg(F.min_by(own, F.col("doc_id")).alias("first"))
+    firsts = blocked.groupBy(F.col("block").alias("next_block")).agg(F.min_by(F.struct("doc_id", "text"), F.col("doc_id")).alias("first"))
     after = following_blocks(blocked.select("block").distinct()).join(firsts, "next_block").select("block", "first")
-    inside = blocked.withColumn("inside", F.lead(own).over(Window.partitionBy("block").orderBy("doc_id", "text")))
-    return inside.join(after, "block").select("block", "doc_id", "text", F.coalesce("inside", "first").alias("next"))
+    order = Window.partitionBy("block").orderBy("doc_id", "text")
+    inside = blocked.withColumn("inside_id", F.lead("doc_id").over(order)).withColumn("inside_text", F.lead("text").over(order))
+    following = F.struct(F.coalesce("inside_id", "first.doc_id").alias("doc_id"), F.coalesce("inside_text", "first.text").alias("text"))
+    return inside.join(after, "block").select("block", "doc_id", "text", following.alias("next"))
 
 
 def fingerprint_parts(texts: DataFrame, lexicon: DataFrame, keys: list[str]) -> DataFrame:
-    """`keys` and `parts`, the hashes by part of the lexicon, of every text that has a term of the lexicon.
+    """`keys` and `parts`, the hashes by part of the lexicon, of every text.
 
     The sum of a part's distinct term hashes stands for the hash of its sorted terms: neither
     depends on the order of terms in the text.
@@ -73,6 +79,11 @@ def fingerprint_parts(texts: DataFrame, lexicon: DataFrame, keys: list[str]) ->
     return hashed.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("part", "hash"))).alias("parts"))
 
 
+def known_parts(found: str, whole: str) -> Column:
+    """The parts that a text has terms in; if there are none, the hash of the whole text in their place."""
+    return F.when(F.size(found) > 1, F.filter(found, lambda x: x["part"] >= 0)).otherwise(F.array(F.struct(F.lit(-1).alias("part"), F.col(whole).alias("hash"))))
+
+
 def likeness(a: str, b: str) -> Column:
     """The share of lexicon parts, among those that either document has terms in, on which two fingerprints agree."""
     held = F.size(F.array_union(F.transform(a, lambda x: x["part"]), F.transform(b, lambda x: x["part"])))
@@ -99,11 +110,10 @@ def compare_edited(docs: DataFrame) -> DataFrame:
     both = fingerprint_parts(pairs.select("block", "doc_id", kinds.alias("x")).select("block", "doc_id", "x.*"), lexicon, ["block", "doc_id", "kind"])
     of_kind = lambda kind: F.max(F.when(F.col("kind") == kind, F.col("parts")))
     both = both.groupBy("block", "doc_id").agg(of_kind(0).alias("found"), of_kind(1).alias("edited_found"))
-    alone = lambda text: F.array(F.struct(F.lit(-1).alias("part"), F.shiftright(F.xxhash64(text), 16).alias("hash")))
+    alone = lambda text: F.shiftright(F.xxhash64(text), 16)
     facts = pairs.select("block", "doc_id", "next_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"), alone("text").alias("whole"), alone("edited").alias("edited_whole"))
-    made = facts.join(both, ["block", "doc_id"], "left").select(
-        "doc_id", "next_id", "n_chars", "edited_sha256", F.coalesce("found", "whole").alias("parts"), F.coalesce("edited_found", "edited_whole").alias("edited_parts")
-    )
+    made = facts.join(both, ["block", "doc_id"]).select("doc_id", "next_id", "n_chars", "edited_sha256", known_parts("found", "whole").alias("parts"), known_parts("edited_found", "edited_whole").alias("edited_parts"))
+    made = written(made, "fingerprints")
     following = made.select(F.col("doc_id").alias("next_id"), F.col("parts").alias("next_parts"))
     return made.join(following, "next_id").select(
         "doc_id", "n_chars", "edited_sha256", as_text("parts").alias("fingerprint"), as_text("edited_parts").alias("edited_fingerprint"),

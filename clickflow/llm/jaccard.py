@@ -27,6 +27,9 @@ SHINGLE_WORDS = 5
 REGIONS = 44
 HASHES = 4
 
+#: Numbers of 64 bits in a sketch. Each shingle flips one bit, so two sketches differ in no more bits than their sets in shingles.
+SKETCH_LONGS = 16
+
 
 def document_shingles(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct shingle hashes of each text, one after another, and how many each has.
@@ -79,11 +82,18 @@ def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct shingles of each document, and a sketch of them."""
     for batch in batches:
         for first, data, bounds in text_slices(batch.column(1)):
             hashes, sizes = document_shingles(data, bounds)
             ends = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(sizes)), pa.ListArray.from_arrays(ends, hashes.view(np.int64))], ["doc_id", "shingles"])
+            bits = SKETCH_LONGS * 64
+            flipped = np.bincount(np.repeat(np.arange(len(sizes)), sizes) * bits + (hashes % np.uint64(bits)).astype(np.int64), minlength=len(sizes) * bits) & 1
+            sketches = np.packbits(flipped.astype(np.uint8)).view(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).slice(first, len(sizes)), pa.ListArray.from_arrays(ends, hashes.view(np.int64)), pa.ListArray.from_arrays(np.arange(0, len(sketches) + 1, SKETCH_LONGS, dtype=np.int32), sketches)],
+                ["doc_id", "shingles", "sketch"],
+            )
 
 
 def compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -109,28 +119,42 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     regions = written(placed.join(pivots, "region"), "regions")
     involved = regions.select("doc_id").union(regions.select("pivot")).distinct()
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(involved, "doc_id", "left_semi")
-    sets = written(texts.mapInArrow(shingle_sets, "doc_id long, shingles array<long>"), "shingle-sets")
+    sets = written(texts.mapInArrow(shingle_sets, "doc_id long, shingles array<long>, sketch array<long>"), "shingle-sets")
     to_pivot = written(compared(regions.where("doc_id <> pivot").select(F.col("doc_id").alias("a"), F.col("pivot").alias("b")).distinct(), sets), "pivot-distances")
-    links = to_pivot.where(close).select("a", "b")
-    groups = connected(links)
-    across = compared(unsettled_pairs(regions, to_pivot, groups, percent), sets).where(close).select("a", "b")
-    groups = connected(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(across))
+    groups = written(connected(to_pivot.where(close).select("a", "b")), "groups")
+    across = compared(unsettled_pairs(regions, to_pivot, groups, sets, percent), sets).where(close).select("a", "b")
+    groups = connected(as_links(groups).union(across))
     members = firsts.join(groups.withColumnRenamed("node", "first_id"), "first_id", "left").select(*same_set, F.coalesce("component", "first_id").alias("component_id"))
     return signed.join(members, same_set, "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def unsettled_pairs(regions: DataFrame, to_pivot: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs (`a`, `b`) that share a region but not yet a group, and that may be close by their sizes and distances to the pivot."""
+def as_links(groups: DataFrame) -> DataFrame:
+    return groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+
+
+def mixed_regions(regions: DataFrame, groups: DataFrame) -> DataFrame:
+    """The regions whose documents are not all of one group yet, with each document's `component`."""
+    grouped = regions.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    open_ = grouped.groupBy("region").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return grouped.join(open_.select("region"), "region", "left_semi")
+
+
+def unsettled_pairs(regions: DataFrame, to_pivot: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (`a`, `b`) that share a region but not yet a group, and that may be close by their distances to the pivot, sizes and sketches.
+
+    Each test only leaves out pairs that cannot be close.
+    """
     distance = to_pivot.select(F.col("a").alias("doc_id"), F.col("b").alias("pivot"), (1 - F.col("shared") / F.col("either")).alias("distance"))
-    grouped = regions.join(distance, ["doc_id", "pivot"], "left").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    grouped = grouped.select("region", "doc_id", "n_shingles", F.coalesce("distance", F.lit(0.0)).alias("distance"), F.coalesce("component", "doc_id").alias("component"), (F.col("doc_id") == F.col("pivot")).alias("is_pivot"))
-    mixed_regions = grouped.groupBy("region").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("region")
-    open_ = written(grouped.where("not is_pivot").join(mixed_regions, "region", "left_semi"), "mixed-regions")
-    ours, theirs = (open_.select("region", *(F.col(c).alias(f"{side}_{c}") for c in ("doc_id", "n_shingles", "distance", "component"))) for side in "ab")
-    reach = 1 - percent / 100 + 1e-9
+    far = mixed_regions(regions, groups).join(distance, ["doc_id", "pivot"]).join(sets.select("doc_id", "sketch"), "doc_id")
+    kept = ("doc_id", "n_shingles", "distance", "component", "sketch")
+    open_ = written(far.select("region", *kept), "mixed-regions")
+    ours, theirs = (open_.select(*(F.col(c).alias(f"{side}_{c}") for c in ("region", *kept))) for side in "ab")
+    both = F.col("a_n_shingles") + F.col("b_n_shingles")
+    flipped = sum((F.bit_count(F.col("a_sketch")[i].bitwiseXOR(F.col("b_sketch")[i])) for i in range(SKETCH_LONGS)), F.lit(0))
     may_be_close: Column = (
         (F.col("a_component") < F.col("b_component"))
-        & (F.abs(F.col("a_distance") - F.col("b_distance")) <= reach)
+        & (F.abs(F.col("a_distance") - F.col("b_distance")) <= 1 - percent / 100 + 1e-9)
         & (F.least("a_n_shingles", "b_n_shingles") * 100 >= F.greatest("a_n_shingles", "b_n_shingles") * percent)
+        & (flipped * (100 + percent) <= both * (100 - percent))
     )
-    return ours.join(theirs, "region").where(may_be_close).select(F.col("a_doc_id").alias("a"), F.col("b_doc_id").alias("b")).distinct()
+    return ours.join(theirs, (F.col("a_region") == F.col("b_region")) & may_be_close).select(F.col("a_doc_id").alias("a"), F.col("b_doc_id").alias("b")).distinct()
