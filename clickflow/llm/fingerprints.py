@@ -76,22 +76,27 @@ def fingerprint_parts(texts: DataFrame, lexicon: DataFrame, keys: list[str]) ->
     """
     found = texts.select(*keys, F.explode(terms(F.col("text"))).alias("term")).join(F.broadcast(lexicon), "term")  # bounded, see RAREST
     hashed = found.groupBy(*keys, "part").agg(F.sum(F.shiftright("hash", 16)).alias("hash"))
-    return hashed.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("part", "hash"))).alias("parts"))
+    return hashed.groupBy(*keys).agg(F.sort_array(F.collect_list(numbered(F.col("part"), F.col("hash")))).alias("parts"))
+
+
+def numbered(part: Column, hash_: Column) -> Column:
+    """A part's hash, cut to 48 bits, below the number of the part."""
+    return F.shiftleft(part.cast("long"), 48).bitwiseOR(hash_.bitwiseAND(F.lit((1 << 48) - 1)))
 
 
 def known_parts(found: str, whole: str) -> Column:
     """The parts that a text has terms in; if there are none, the hash of the whole text in their place."""
-    return F.when(F.size(found) > 1, F.filter(found, lambda x: x["part"] >= 0)).otherwise(F.array(F.struct(F.lit(-1).alias("part"), F.col(whole).alias("hash"))))
+    return F.when(F.size(found) > 1, F.filter(found, lambda x: x >= 0)).otherwise(F.array(numbered(F.lit(-1), F.col(whole))))
 
 
 def likeness(a: str, b: str) -> Column:
     """The share of lexicon parts, among those that either document has terms in, on which two fingerprints agree."""
-    held = F.size(F.array_union(F.transform(a, lambda x: x["part"]), F.transform(b, lambda x: x["part"])))
-    return F.size(F.array_intersect(a, b)) / held
+    parts = (F.transform(side, lambda x: F.shiftright(x, 48)) for side in (a, b))
+    return F.size(F.array_intersect(a, b)) / F.size(F.array_union(*parts))
 
 
 def as_text(parts: str) -> Column:
-    return F.array_join(F.transform(parts, lambda x: F.concat_ws(":", x["part"], F.lower(F.hex(x["hash"])))), " ")
+    return F.array_join(F.transform(parts, lambda x: F.lower(F.hex(x))), " ")
 
 
 def compare_edited(docs: DataFrame) -> DataFrame:
