@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from clickflow.functions.params import json_document
+
 # Area to tier label; any other area, NULL included, is tier E.
 AREA_TIERS = {
     "华北": "A级",
@@ -38,8 +40,9 @@ def product_status(extend_info: Column) -> Column:
     0 is self-operated and any other number third-party; a missing, non-JSON or
     non-numeric flag gives NULL.
     """
-    flag = F.get_json_object(extend_info, "$.product_status").try_cast("double")
-    return F.when(flag == 0, F.lit(SELF_OPERATED)).when(flag.isNotNull(), F.lit(THIRD_PARTY))
+    flag = F.try_variant_get(json_document(extend_info), "$[0].product_status", "variant")
+    number = F.when(F.schema_of_variant(flag).rlike("^(BIGINT|DECIMAL|DOUBLE)"), flag.try_cast("double"))
+    return F.when(number == 0, F.lit(SELF_OPERATED)).when(number.isNotNull(), F.lit(THIRD_PARTY))
 
 
 def share_half_up(part: Column, total: Column) -> Column:

@@ -16,7 +16,9 @@ from clickflow.functions.times import time_keys
 
 RECORD_KEY = ["topic", "kafka_partition", "kafka_offset"]
 CLICK_FIELDS = ["epoch_ms", "province_id", "city_id", "user_id", "ad_id"]
-_FIELD_PATTERN = r"^-?[0-9]+$"
+_FIELD_PATTERN = r"^-?[0-9]+\z"
+# Milliseconds of the years 1 to 9999, the range of dates that every reader can represent.
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
 
 
 def distinct_records(log: DataFrame, keep_arrival_time: bool = False) -> DataFrame:
@@ -35,14 +37,17 @@ def click_struct(value: Column) -> Column:
     """Parse ``epoch_ms,province_id,city_id,user_id,ad_id`` into a struct, or NULL.
 
     The value must split on ``,`` into at least five fields whose first five
-    are integers without spaces; later fields are ignored.
+    are integers without spaces, and its time must lie in the years 1 to 9999;
+    later fields are ignored.
     """
     fields = F.split(value, ",", -1)
     parsed = [F.get(fields, i).try_cast("bigint") for i in range(5)]
     valid = F.size(fields) >= 5
     for i in range(5):
         valid = valid & F.get(fields, i).rlike(_FIELD_PATTERN) & parsed[i].isNotNull()
-    ts = F.timestamp_millis(parsed[0])
+    in_range = parsed[0].between(FIRST_MS, LAST_MS)
+    valid = valid & in_range
+    ts = F.timestamp_millis(F.when(in_range, parsed[0]))
     return F.when(
         F.coalesce(valid, F.lit(False)),
         F.struct(
@@ -69,14 +74,17 @@ def reject_reason(value: Column) -> Column:
     """Why a click line does not parse, or NULL when it does.
 
     ``missing`` for NULL or empty text, ``short`` for fewer than five
-    comma-separated fields, ``not_integer`` when one of the first five is not
-    an integer written without spaces.
+    comma-separated fields, ``bad_time`` for an integer time outside the years 1
+    to 9999 (such as nanoseconds), ``not_integer`` when one of the first five is
+    not an integer written without spaces.
     """
     fields = F.split(value, ",", -1)
+    integers = F.forall(F.slice(fields, 1, 5), lambda field: field.rlike(_FIELD_PATTERN) & field.try_cast("bigint").isNotNull())
     return (
         F.when(click_struct(value).isNotNull(), F.lit(None).cast("string"))
         .when(value.isNull() | (value == ""), F.lit("missing"))
         .when(F.size(fields) < 5, F.lit("short"))
+        .when(integers, F.lit("bad_time"))
         .otherwise(F.lit("not_integer"))
     )
 

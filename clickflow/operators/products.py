@@ -70,9 +70,13 @@ def group_distinct_concat(cities: DataFrame) -> DataFrame:
 
 
 def area_product_clicks(labeled: DataFrame) -> DataFrame:
-    """Clicks per area and product with the distinct city labels they came from."""
-    return labeled.groupBy("area", "click_product_id").agg(
-        F.count(F.lit(1)).alias("click_count"),
+    """Clicks per area and product with the distinct city labels they came from.
+
+    Clicks are counted per city first, so labels are only collected over that small table.
+    """
+    per_city = labeled.groupBy("area", "click_product_id", "city_info").agg(F.count(F.lit(1)).alias("clicks"))
+    return per_city.groupBy("area", "click_product_id").agg(
+        F.sum("clicks").alias("click_count"),
         distinct_concat("city_info").alias("city_infos"),
     )
 

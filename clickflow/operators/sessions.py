@@ -9,8 +9,11 @@ partial results are a handful of counters per partition.
 
 from __future__ import annotations
 
+import math
+import re
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -184,8 +187,8 @@ class SessionFilter:
     def category_list(self) -> list[int]:
         out = []
         for item in (self.category_ids or "").split(","):
-            item = item.strip()
-            if item.lstrip("+-").isdigit():
+            item = item.strip(" ")
+            if re.fullmatch(r"[+-]?[0-9]+", item) and -(1 << 63) <= int(item) < 1 << 63:
                 out.append(int(item))
         return out
 
@@ -293,7 +296,32 @@ def selected_session_lengths(rows: DataFrame, keyword_hit: Column, category_hit:
 
 def sample_actions(actions: DataFrame, fraction: float = 0.1, with_replacement: bool = False, seed: int = 17) -> DataFrame:
     """A repeatable random sample: Bernoulli without replacement, Poisson with it."""
-    return actions.sample(withReplacement=with_replacement, fraction=fraction, seed=seed)
+    kept = actions.withColumn("_draw", row_draw(actions, seed))
+    if not with_replacement:
+        return kept.where(F.col("_draw") < fraction).drop("_draw")
+    # A row is taken k times when its draw passes the first k sums of the Poisson distribution.
+    sums, term, k = [math.exp(-fraction)], math.exp(-fraction), 0
+    while sums[-1] < 1 - 1e-12 and k < 1000:
+        k += 1
+        term *= fraction / k
+        sums.append(sums[-1] + term)
+    times = F.size(F.filter(F.array(*map(F.lit, sums)), lambda bound: F.col("_draw") >= bound))
+    return kept.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), times))).drop("_draw", "_copy")
+
+
+def row_draw(df: DataFrame, seed: int):
+    """A random number in [0, 1) for each row.
+
+    In a table read from files it depends on the row's file and place in it, so
+    it stays the same however the files are split among tasks. Other rows have
+    no place of their own; their numbers follow their order in each partition.
+    """
+    try:
+        df.select("_metadata.file_name", "_metadata.row_index")
+    except AnalysisException:
+        return F.rand(seed)
+    place = F.xxhash64(F.col("_metadata.file_name"), F.col("_metadata.row_index"), F.lit(seed))
+    return F.pmod(place, F.lit(1 << 53)) / float(1 << 53)
 
 
 def filter_relative_day(actions: DataFrame, as_of: str | None = None, days_back: int = 1) -> DataFrame:

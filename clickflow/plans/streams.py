@@ -9,6 +9,8 @@ directly with a broker source and a processing-time trigger.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clickflow.runtime import new_work_dir, use_rocksdb_state, use_utc
@@ -46,7 +48,7 @@ def stream_dynamic_blacklist(spark: SparkSession, tables_dir: str, threshold: in
                              out_dir: str | None = None) -> DataFrame:
     """Stream clicks, drop banned users, count, and ban users reaching ``threshold``; returns the new bans."""
     out = _prepare(spark, "dynamic_blacklist", out_dir)
-    seed = read_table(spark, tables_dir, "ad_blacklist")
+    seed = partial(read_table, spark, tables_dir, "ad_blacklist")  # read again before every batch
     query = stream_ads.stream_dynamic_blacklist(
         stream_table(spark, tables_dir, "ad_log"), seed, out, threshold, DRAIN_TRIGGER
     )

@@ -26,6 +26,11 @@ def replace_partitions(df: DataFrame, path: str, keys: list[str], rebalance: boo
     )
 
 
+def replace_partition(df: DataFrame, path: str, key: str, value: int) -> None:
+    """Replace the one partition ``key=value`` by the rows of ``df``, also when there are none."""
+    df.drop(key).write.mode("overwrite").parquet(f"{path}/{key}={value}")
+
+
 def read_result(spark, path: str, schema: str) -> DataFrame:
     """Read a result table with its declared schema (empty when no rows were written)."""
     return spark.read.schema(schema).parquet(path)

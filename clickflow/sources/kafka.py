@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 RECORD_KEY = ["topic", "kafka_partition", "kafka_offset"]
-DEFAULT_DEDUP_DELAY = "24 hours"
 
 
 def record_columns(raw: DataFrame) -> DataFrame:
@@ -46,17 +45,15 @@ def read_kafka_lines(
     return record_columns(reader.load())
 
 
-def distinct_records(stream: DataFrame, delay: str = DEFAULT_DEDUP_DELAY) -> DataFrame:
+def distinct_records(stream: DataFrame) -> DataFrame:
     """Drop redelivered copies of a record across micro-batches.
 
-    Copies of a record are identical, arrival time included, so state for a
-    position is kept only until the arrival-time watermark passes it plus
-    ``delay``; the state stays bounded on an endless stream. Arrival time is
-    the broker's clock, which only lags across partitions; ``delay`` must
-    exceed that lag, since a record arriving further behind the newest one is
-    treated as late.
+    Every position seen stays in state, so a record counts once however far its
+    arrival lags behind the newest one. A live broker source reads each position
+    once per checkpoint and does not need this step; tables and files that hold
+    copies do.
     """
-    return stream.withWatermark("arrival_time", delay).dropDuplicatesWithinWatermark(RECORD_KEY)
+    return stream.dropDuplicates(RECORD_KEY)
 
 
 def publish_lines(messages: DataFrame, bootstrap_servers: str, topic: str) -> None:

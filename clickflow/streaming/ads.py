@@ -2,12 +2,13 @@
 running city totals, the live province ranking and the sliding-window trend.
 
 Every job takes a stream of broker records (``topic, kafka_partition,
-kafka_offset, arrival_time, value``), drops redelivered copies with bounded
-state, and keeps its progress in a checkpoint under ``out_dir``.
+kafka_offset, arrival_time, value``), drops redelivered copies, and keeps its progress in a checkpoint under ``out_dir``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,13 +46,14 @@ def summed_batch_counts(spark, out_dir: str) -> DataFrame:
     return counts.groupBy("date", "user_id", "ad_id").agg(F.sum("click_count").cast("bigint").alias("click_count"))
 
 
-def stream_dynamic_blacklist(records: DataFrame, seed_blacklist: DataFrame, out_dir: str,
+def stream_dynamic_blacklist(records: DataFrame, seed_blacklist: DataFrame | Callable[[], DataFrame], out_dir: str,
                              threshold: int = 100, trigger: dict | None = None):
     """Drop banned users' clicks, count the rest, and ban users reaching ``threshold``.
 
     For micro-batch ``b``:
 
     1. The blacklist is the seed list plus every ban of an earlier batch, re-read now.
+       Give the seed list as a function that reads it, so that users added by hand count too.
     2. Accepted clicks are counted per day, user and ad and stored under ``b``
        in ``<out_dir>/counts``.
     3. The running totals of the days this batch touched are read from
@@ -71,9 +73,9 @@ def stream_dynamic_blacklist(records: DataFrame, seed_blacklist: DataFrame, out_
     stream has run.
     """
     prepare_blacklist_tables(records.sparkSession, out_dir)
-    seed = seed_blacklist.select("user_id")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
+        seed = (seed_blacklist() if callable(seed_blacklist) else seed_blacklist).select("user_id")
         blacklist_batch(batch, batch_id, seed, out_dir, threshold)
 
     writer = distinct_records(records).writeStream.foreachBatch(per_batch)

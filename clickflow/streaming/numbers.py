@@ -12,14 +12,14 @@ from clickflow.streaming.common import start, write_batch
 TOTAL_SCHEMA = "total bigint, numbers bigint, batch_id bigint"
 
 
-def running_sum(feed: DataFrame, out_dir: str, delay: str = "24 hours", trigger: dict | None = None):
+def running_sum(feed: DataFrame, out_dir: str, trigger: dict | None = None):
     """Emit the total of all numbers seen so far after every trigger.
 
-    Re-emitted copies of a sequence number are dropped with state bounded by
-    the emission-time watermark. The total is a one-row aggregate in complete
+    Re-emitted copies of a sequence number are dropped, however late they or
+    the first copy arrive. The total is a one-row aggregate in complete
     mode; each batch's total is stored under its batch id.
     """
-    numbers = feed.withWatermark("emitted_at", delay).dropDuplicatesWithinWatermark(["seq"])
+    numbers = feed.dropDuplicates(["seq"])
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{out_dir}/totals", batch_id)
