@@ -42,26 +42,3 @@ def empty_frame(spark, schema: str) -> DataFrame:
     return spark.range(0, numPartitions=1).selectExpr(
         *[f"CAST(NULL AS {kind}) AS {name}" for name, kind in fields]
     )
-
-
-def upsert_partitions(updates: DataFrame, path: str, schema: str, keys: list[str], partition_column: str) -> None:
-    """Merge rows carrying absolute values into a table partitioned by ``partition_column``.
-
-    Only the partitions the updates touch are read and rewritten: their rows
-    whose ``keys`` appear in ``updates`` are replaced, other rows are kept.
-    Applying the same updates twice gives the same table, so a replayed
-    micro-batch is harmless. The merged partitions are staged next to the
-    table first, because a folder cannot be overwritten while it is read.
-    """
-    spark = updates.sparkSession
-    columns = [field.strip().split(" ", 1)[0] for field in schema.split(",")]
-    parts = [row[0] for row in updates.select(partition_column).distinct().collect()]
-    if not parts:
-        return
-    current = read_result(spark, path, schema).where(F.col(partition_column).isin(parts))
-    merged = current.join(updates.select(*keys), keys, "left_anti").select(*columns).unionByName(
-        updates.select(*columns)
-    )
-    staging = f"{path.rstrip('/')}_staging"
-    merged.hint("rebalance", partition_column).write.mode("overwrite").partitionBy(partition_column).parquet(staging)
-    replace_partitions(read_result(spark, staging, schema), path, [partition_column], rebalance=False)

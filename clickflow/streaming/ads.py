@@ -13,15 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.operators import ads
-from clickflow.sinks.tables import empty_frame, read_result, replace_partitions, upsert_partitions
+from clickflow.sinks.tables import empty_frame, read_result
 from clickflow.sources.kafka import distinct_records
-from clickflow.streaming.common import start, write_batch
+from clickflow.streaming.common import highest, start, write_batch
 
 COUNTS_SCHEMA = "date date, user_id bigint, ad_id bigint, click_count bigint, batch_id bigint"
 BANS_SCHEMA = "user_id bigint, banned_in_batch bigint, batch_id bigint"
-TOTALS_SCHEMA = "user_id bigint, ad_id bigint, click_count bigint, as_of_batch bigint, date date"
 CITY_SCHEMA = "province_id bigint, city_id bigint, ad_id bigint, click_count bigint, date date"
-TREND_SCHEMA = "window_start timestamp, window_end timestamp, ad_id bigint, click_count bigint, day date"
+TREND_SCHEMA = "window_start timestamp, window_end timestamp, ad_id bigint, click_count bigint"
 RANKING_SCHEMA = "province_id bigint, rank int, date date, ad_id bigint, click_count bigint"
 
 
@@ -55,22 +54,13 @@ def stream_dynamic_blacklist(records: DataFrame, seed_blacklist: DataFrame | Cal
     1. The blacklist is the seed list plus every ban of an earlier batch, re-read now.
        Give the seed list as a function that reads it, so that users added by hand count too.
     2. Accepted clicks are counted per day, user and ad and stored under ``b``
-       in ``<out_dir>/counts``.
-    3. The running totals of the days this batch touched are read from
-       ``<out_dir>/totals`` (partitioned by day, so only those days are read),
-       the batch's counts are added, and the days are rewritten with
-       ``as_of_batch = b``. A day already at ``b`` (a replayed batch whose
-       earlier attempt got that far) is kept as it is, so counts are never
-       added twice. The new totals are staged first, because a folder cannot
-       be overwritten while it is being read.
-    4. Users reaching the threshold on one ad and day who are not yet banned
-       are stored as batch ``b``'s bans.
-
-    Every write either replaces batch ``b``'s own partition or is guarded by
-    ``as_of_batch``, and reads see only earlier batches, so a replayed batch
-    reproduces the same rows and a ban is never lost or doubled. Each batch
-    reads and writes only the totals of the days it touched, however long the
-    stream has run.
+       in ``<out_dir>/counts``, partitioned by day within the batch.
+    3. The counts of all batches are summed for the days, users and ads of this batch.
+    4. Users reaching the threshold on one ad and day are stored as batch ``b``'s bans.
+
+    A batch writes only its own folders and reads only earlier ones and its own, so a
+    replayed batch reproduces the same rows, wherever the first attempt stopped: no count
+    is added twice and no ban is lost.
     """
     prepare_blacklist_tables(records.sparkSession, out_dir)
 
@@ -84,18 +74,13 @@ def stream_dynamic_blacklist(records: DataFrame, seed_blacklist: DataFrame | Cal
 
 def prepare_blacklist_tables(spark, out_dir: str) -> None:
     """Create the blacklist job's tables if they do not exist yet (appending nothing)."""
-    for name, schema, keys in (
-        ("counts", COUNTS_SCHEMA, ["batch_id"]),
-        ("bans", BANS_SCHEMA, ["batch_id"]),
-        ("totals", TOTALS_SCHEMA, ["date"]),
-    ):
-        empty_frame(spark, schema).write.mode("append").partitionBy(*keys).parquet(f"{out_dir}/{name}")
+    for name, schema in (("counts", COUNTS_SCHEMA), ("bans", BANS_SCHEMA)):
+        empty_frame(spark, schema).write.mode("append").partitionBy("batch_id").parquet(f"{out_dir}/{name}")
 
 
 def blacklist_batch(batch: DataFrame, batch_id: int, seed: DataFrame, out_dir: str, threshold: int) -> None:
     """One micro-batch of ``stream_dynamic_blacklist`` over distinct records."""
     counts_path, bans_path = f"{out_dir}/counts", f"{out_dir}/bans"
-    totals_path, staging_path = f"{out_dir}/totals", f"{out_dir}/totals_staging"
     key = ["date", "user_id", "ad_id"]
     session = batch.sparkSession
     batch.persist()
@@ -103,32 +88,16 @@ def blacklist_batch(batch: DataFrame, batch_id: int, seed: DataFrame, out_dir: s
     earlier_bans = read_result(session, bans_path, BANS_SCHEMA).where(F.col("batch_id") < batch_id)
     banned = seed.unionByName(earlier_bans.select("user_id"))
     accepted = ads.drop_blacklisted(ads.parse_ad_clicks(batch), banned)
-    write_batch(ads.daily_user_ad_clicks(accepted), counts_path, batch_id)
-    now = read_result(session, counts_path, COUNTS_SCHEMA).where(F.col("batch_id") == batch_id)
-    days = [row.date for row in now.select("date").distinct().collect()]
-    new_bans = empty_frame(session, "user_id bigint")
-    if days:
-        before = read_result(session, totals_path, TOTALS_SCHEMA).where(F.col("date").isin(days))
-        applied = before.where(F.col("as_of_batch") == batch_id).select("date").distinct()
-        kept = before.join(applied, "date", "left_semi").select(*key, "click_count", "as_of_batch")
-        added = (
-            before.where(F.col("as_of_batch") < batch_id)
-            .select(*key, "click_count")
-            .unionByName(now.join(applied, "date", "left_anti").select(*key, "click_count"))
-            .groupBy(*key)
-            .agg(F.sum("click_count").cast("bigint").alias("click_count"))
-            .withColumn("as_of_batch", F.lit(batch_id).cast("bigint"))
-        )
-        (
-            kept.unionByName(added)
-            .hint("rebalance", "date")
-            .write.mode("overwrite")
-            .partitionBy("date")
-            .parquet(staging_path)
-        )
-        staged = read_result(session, staging_path, TOTALS_SCHEMA)
-        replace_partitions(staged, totals_path, ["date"], rebalance=False)
-        new_bans = ads.detect_abusers(staged, threshold).join(banned, "user_id", "left_anti")
+    write_batch(ads.daily_user_ad_clicks(accepted), counts_path, batch_id, ("date",))
+    counts = read_result(session, counts_path, COUNTS_SCHEMA)
+    changed = counts.where(F.col("batch_id") == batch_id).select(*key)
+    totals = (
+        counts.where(F.col("batch_id") <= batch_id)
+        .join(changed, key, "left_semi")
+        .groupBy(*key)
+        .agg(F.sum("click_count").alias("click_count"))
+    )
+    new_bans = ads.detect_abusers(totals, threshold)
     write_batch(new_bans.withColumn("banned_in_batch", F.lit(batch_id).cast("bigint")), bans_path, batch_id)
     batch.unpersist()
 
@@ -142,29 +111,20 @@ def stream_city_ad_clicks(records: DataFrame, blacklist: DataFrame, out_dir: str
     """Running clicks per event day, province, city and ad, without blacklisted users.
 
     The totals live in the query's state and are never evicted (a click of any
-    age raises its own day). After each batch the changed totals are merged
-    into ``<out_dir>/totals``, partitioned by day, so readers always see one
-    current row per key and a batch rewrites only the days it changed.
+    age raises its own day). Each batch stores the totals it changed in
+    ``<out_dir>/totals``, in a folder of its own; ``city_totals`` reads the current ones.
     """
     clicks = ads.drop_blacklisted(ads.parse_ad_clicks(distinct_records(records)), blacklist)
-    totals = ads.city_ad_clicks(clicks)
     path = f"{out_dir}/totals"
-    empty_frame(records.sparkSession, CITY_SCHEMA).write.mode("append").partitionBy("date").parquet(path)
-
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        upsert_partitions(batch, path, CITY_SCHEMA, ["date", "province_id", "city_id", "ad_id"], "date")
-        batch.unpersist()
-
-    writer = totals.writeStream.outputMode("update").foreachBatch(per_batch)
-    return start(writer, f"{out_dir}/checkpoint", trigger)
+    empty_frame(records.sparkSession, CITY_SCHEMA).write.mode("append").parquet(path)
+    writer = ads.city_ad_clicks(clicks).writeStream.outputMode("update")
+    return start(writer.foreachBatch(lambda batch, batch_id: write_batch(batch, path, batch_id)), f"{out_dir}/checkpoint", trigger)
 
 
 def city_totals(spark, out_dir: str) -> DataFrame:
     """The current total of every day, province, city and ad."""
-    return read_result(spark, f"{out_dir}/totals", CITY_SCHEMA).select(
-        "date", "province_id", "city_id", "ad_id", "click_count"
-    )
+    changes = read_result(spark, f"{out_dir}/totals", CITY_SCHEMA)
+    return highest(changes, ["date", "province_id", "city_id", "ad_id"])
 
 
 def stream_top_ads(records: DataFrame, blacklist: DataFrame, out_dir: str, n: int = 3, trigger: dict | None = None):
@@ -176,30 +136,30 @@ def stream_top_ads(records: DataFrame, blacklist: DataFrame, out_dir: str, n: in
     published top ``n`` can only enter it by changing: the new ranking is the
     top ``n`` of the published rows and the changed rows together. Each batch
     therefore ranks at most ``n`` rows per province plus its own changes,
-    however many totals exist. The ranking is staged, then replaces
-    ``<out_dir>/ranking``; replaying a batch's changes gives the same ranking.
+    however many totals exist. Every batch publishes its ranking in a folder of
+    its own and builds it on that of the batch before, which stays as it is.
     """
     clicks = ads.drop_blacklisted(ads.parse_ad_clicks(distinct_records(records)), blacklist)
     totals = ads.province_clicks(clicks)
-    ranking_path, staging_path = f"{out_dir}/ranking", f"{out_dir}/ranking_staging"
-    empty_frame(records.sparkSession, RANKING_SCHEMA).write.mode("append").parquet(ranking_path)
+    path = f"{out_dir}/ranking"
     key = ["date", "province_id", "ad_id"]
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        published = read_result(session, ranking_path, RANKING_SCHEMA).select(*key, "click_count")
-        candidates = published.join(batch.select(*key), key, "left_anti").unionByName(
-            batch.select(*key, "click_count")
-        )
-        ads.top_ads_by_province(candidates, n).write.mode("overwrite").parquet(staging_path)
-        read_result(session, staging_path, RANKING_SCHEMA).write.mode("overwrite").parquet(ranking_path)
+        changed = batch.select(*key, "click_count")
+        if batch_id:
+            published = read_result(batch.sparkSession, f"{path}/batch_id={batch_id - 1}", RANKING_SCHEMA)
+            changed = highest(published.select(*key, "click_count").unionByName(changed), key)
+        write_batch(ads.top_ads_by_province(changed, n), path, batch_id)
 
     writer = totals.writeStream.outputMode("update").foreachBatch(per_batch)
     return start(writer, f"{out_dir}/checkpoint", trigger)
 
 
 def published_ranking(spark, out_dir: str) -> DataFrame:
-    return read_result(spark, f"{out_dir}/ranking", RANKING_SCHEMA)
+    """The ranking of the latest batch."""
+    rankings = read_result(spark, f"{out_dir}/ranking", f"{RANKING_SCHEMA}, batch_id bigint")
+    latest = rankings.agg(F.max("batch_id").alias("batch_id"))
+    return rankings.join(latest, "batch_id", "left_semi").drop("batch_id")
 
 
 def stream_ad_trend(records: DataFrame, out_dir: str, size: str = "1 hour", slide: str = "10 minutes",
@@ -207,8 +167,8 @@ def stream_ad_trend(records: DataFrame, out_dir: str, size: str = "1 hour", slid
     """Live clicks per ad over sliding event-time windows; later clicks than ``lateness`` are dropped.
 
     Window state is evicted once the click-time watermark passes a window's
-    end, so state stays bounded. Changed windows are merged after each batch
-    into ``<out_dir>/windows``, partitioned by the window's start day.
+    end, so state stays bounded. Each batch stores the windows it changed in
+    ``<out_dir>/windows``, in a folder of its own.
     """
     # One watermark, on click time, bounds both the de-duplication state and the
     # window state; copies of a record share its click time. The stream carries
@@ -218,24 +178,16 @@ def stream_ad_trend(records: DataFrame, out_dir: str, size: str = "1 hour", slid
         .withWatermark("ts", lateness)
         .dropDuplicatesWithinWatermark(["kafka_partition", "kafka_offset"])
     )
-    trend = ads.window_counts(clicks, size, slide)
     path = f"{out_dir}/windows"
-    empty_frame(records.sparkSession, TREND_SCHEMA).write.mode("append").partitionBy("day").parquet(path)
-
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.withColumn("day", F.to_date("window_start")).persist()
-        upsert_partitions(changed, path, TREND_SCHEMA, ["window_start", "ad_id"], "day")
-        changed.unpersist()
-
-    writer = trend.writeStream.outputMode("update").foreachBatch(per_batch)
-    return start(writer, f"{out_dir}/checkpoint", trigger)
+    empty_frame(records.sparkSession, TREND_SCHEMA).write.mode("append").parquet(path)
+    writer = ads.window_counts(clicks, size, slide).writeStream.outputMode("update")
+    return start(writer.foreachBatch(lambda batch, batch_id: write_batch(batch, path, batch_id)), f"{out_dir}/checkpoint", trigger)
 
 
 def trend_windows(spark, out_dir: str) -> DataFrame:
     """The current count of every window and ad."""
-    return read_result(spark, f"{out_dir}/windows", TREND_SCHEMA).select(
-        "window_start", "window_end", "ad_id", "click_count"
-    )
+    changes = read_result(spark, f"{out_dir}/windows", TREND_SCHEMA)
+    return highest(changes, ["window_start", "window_end", "ad_id"])
 
 
 def store_records(records: DataFrame, out_dir: str, trigger: dict | None = None):

@@ -10,8 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from clickflow.sinks.tables import replace_partitions
-
 LIVE_TRIGGER = {"processingTime": "5 seconds"}
 DRAIN_TRIGGER = {"availableNow": True}
 
@@ -29,10 +27,19 @@ def finish(query: StreamingQuery) -> None:
         raise RuntimeError(f"streaming query failed: {error}")
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Store one micro-batch's rows under ``batch_id``, replacing an earlier attempt."""
-    keyed = df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    replace_partitions(keyed, path, ["batch_id"])
+def write_batch(df: DataFrame, path: str, batch_id: int, keys: tuple[str, ...] = ()) -> None:
+    """Store one micro-batch's rows in a folder of its own, replacing an earlier attempt, also when there are none.
+
+    Other batches are never touched, so a stop at any moment costs only what the replay
+    writes again. Within the folder, rows may be partitioned by ``keys``.
+    """
+    writer = df.drop("batch_id").hint("rebalance", *keys).write.mode("overwrite").option("partitionOverwriteMode", "static")
+    (writer.partitionBy(*keys) if keys else writer).parquet(f"{path}/batch_id={batch_id}")
+
+
+def highest(changes: DataFrame, keys: list[str]) -> DataFrame:
+    """The current value of totals that never fall, from every batch's changed totals."""
+    return changes.groupBy(*keys).agg(F.max("click_count").alias("click_count"))
 
 
 def write_batch_text(df: DataFrame, path: str, batch_id: int) -> None:

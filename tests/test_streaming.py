@@ -4,6 +4,7 @@ import datetime as dt
 import random
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from clickflow.sinks.tables import read_result
@@ -187,7 +188,7 @@ def test_replayed_blacklist_batch_changes_nothing(spark, scratch):
     stream_ads.blacklist_batch(second, 1, seed, out, 4)
 
     def state():
-        totals = read_result(spark, f"{out}/totals", stream_ads.TOTALS_SCHEMA)
+        totals = stream_ads.summed_batch_counts(spark, out)
         return (
             sorted((str(r.date), r.user_id, r.click_count) for r in totals.collect()),
             sorted(tuple(r) for r in stream_ads.banned_users(spark, out).collect()),
@@ -199,19 +200,53 @@ def test_replayed_blacklist_batch_changes_nothing(spark, scratch):
     assert once == ([("2026-03-01", 7, 5), ("2026-03-02", 8, 2)], [(7, 1)])
 
 
-def test_upsert_replaces_keys_only_in_touched_partitions(spark, scratch):
-    from clickflow.sinks.tables import empty_frame, upsert_partitions
+def stop_at_write(monkeypatch, number):
+    """Make the `number`th write of a batch fail after it removed what it replaces, as a lost driver would."""
+    done = []
 
-    path, schema = f"{scratch}/t", "k bigint, v bigint, day date"
-    empty_frame(spark, schema).write.mode("append").partitionBy("day").parquet(path)
-    d1, d2 = dt.date(2026, 3, 1), dt.date(2026, 3, 2)
-    first = spark.createDataFrame([(1, 10, d1), (2, 20, d1), (3, 30, d2)], schema)
-    upsert_partitions(first, path, schema, ["k", "day"], "day")
-    update = spark.createDataFrame([(2, 21, d1), (4, 40, d1)], schema)
-    upsert_partitions(update, path, schema, ["k", "day"], "day")
-    upsert_partitions(update, path, schema, ["k", "day"], "day")
-    got = sorted(tuple(r) for r in read_result(spark, path, schema).select("k", "v").collect())
-    assert got == [(1, 10), (2, 21), (3, 30), (4, 40)]
+    def failing(df, path, batch_id, keys=()):
+        done.append(path)
+        write_batch(df.limit(0) if len(done) == number else df, path, batch_id, keys)
+        if len(done) == number:
+            raise RuntimeError("stopped")
+
+    monkeypatch.setattr(stream_ads, "write_batch", failing)
+
+
+@pytest.mark.parametrize("number", [1, 2, 3])
+def test_blacklist_batch_stopped_between_writes_is_made_good_by_its_replay(spark, scratch, monkeypatch, number):
+    out = f"{scratch}/out"
+    seed = spark.createDataFrame([(99,)], "user_id bigint")
+    stream_ads.prepare_blacklist_tables(spark, out)
+    first = spark.createDataFrame([click(i, user=7) for i in range(3)], LOG_SCHEMA)
+    second = spark.createDataFrame([click(10 + i, user=7) for i in range(2)], LOG_SCHEMA)
+    stream_ads.blacklist_batch(first, 0, seed, out, 5)
+    with monkeypatch.context() as stopping:
+        stop_at_write(stopping, number)
+        with pytest.raises(RuntimeError):
+            stream_ads.blacklist_batch(second, 1, seed, out, 5)
+    stream_ads.blacklist_batch(second, 1, seed, out, 5)
+    assert [tuple(r) for r in stream_ads.banned_users(spark, out).collect()] == [(7, 1)]
+    assert [r.click_count for r in stream_ads.summed_batch_counts(spark, out).collect()] == [5]
+
+
+@pytest.mark.parametrize("kind", ["ranking", "city"])
+def test_stream_stopped_while_publishing_loses_nothing(spark, scratch, monkeypatch, kind):
+    folder, out = f"{scratch}/log", f"{scratch}/out"
+    blacklist = spark.createDataFrame([(99,)], "user_id bigint")
+    run, read = {
+        "ranking": (stream_ads.stream_top_ads, stream_ads.published_ranking),
+        "city": (stream_ads.stream_city_ad_clicks, stream_ads.city_totals),
+    }[kind]
+    add_file(spark, folder, [click(0, 1, province=1), click(1, 1, province=2)])
+    finish(run(source(spark, folder), blacklist, out, trigger=DRAIN_TRIGGER))
+    add_file(spark, folder, [click(2, 1, province=1)])
+    with monkeypatch.context() as stopping:
+        stop_at_write(stopping, 1)
+        with pytest.raises(Exception, match="stopped"):
+            finish(run(source(spark, folder), blacklist, out, trigger=DRAIN_TRIGGER))
+    finish(run(source(spark, folder), blacklist, out, trigger=DRAIN_TRIGGER))
+    assert sorted((r.province_id, r.click_count) for r in read(spark, out).collect()) == [(1, 2), (2, 1)]
 
 
 def test_friend_counts_from_a_stream_of_text_files(spark, scratch):
