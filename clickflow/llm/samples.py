@@ -5,16 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+#: Spark cuts rankings short before the shuffle only up to 1000 rows of a group.
+SLICE_ROWS = 500
+
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_label: int) -> list[Row]:
-    """Up to `per_label` rows (`label`, `text`) of each label, in random but repeatable order.
+    """Up to about `per_label` rows (`label`, `text`) of each label, in random but repeatable order.
 
     `labels` holds `doc_id` and `label`; rows without a label, text or id are passed over. Only
     ids are ranked, and texts are read for the chosen ones. Documents that share an id share
-    its label.
+    its label. Labels are dealt into slices that are ranked apart, and each task passes on no
+    more ids of a slice than can be chosen, so no task gathers a frequent label.
     """
-    order = Window.partitionBy(label).orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull()).select(F.col("doc_id").alias("sample_id"), F.col(label).alias("sample_label"), F.row_number().over(order).alias("place"))
-    chosen = F.broadcast(chosen.where(F.col("place") <= per_label).select("sample_id", "sample_label"))  # per_label rows of each label at most
+    slices = -(-per_label // SLICE_ROWS)
+    order = Window.partitionBy("sample_label", "slice").orderBy(F.xxhash64("sample_id"), "sample_id")
+    chosen = labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull()).select(F.col("doc_id").alias("sample_id"), F.col(label).alias("sample_label"), F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(slices)).alias("slice"))
+    chosen = F.broadcast(chosen.withColumn("place", F.row_number().over(order)).where(F.col("place") <= -(-per_label // slices)).select("sample_id", "sample_label"))  # about per_label rows of each label at most
     texts = docs.where(F.col("text").isNotNull()).select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("sample_id"))
     return texts.orderBy(F.xxhash64("doc_id"), "doc_id").select(F.col("sample_label").alias(label), "text").collect()
