@@ -4,7 +4,8 @@ A cumulative sum over the whole table is a window with no partition, which
 Spark runs in a single task. Here the feed is cut into fixed ranges of
 sequence numbers instead. Each range gets its own window (bounded by the range
 width, since a sequence number occurs once after de-duplication), and adds the
-total of all earlier ranges, which is a prefix sum over one row per range.
+total of all earlier ranges. Ranges are summed up in the same way, level by
+level, so no window grows with the table.
 """
 
 from __future__ import annotations
@@ -20,23 +21,25 @@ def distinct_numbers(feed: DataFrame) -> DataFrame:
     return feed.select("seq", "number").distinct()
 
 
+def with_earlier(totals: DataFrame, width: int, span: int) -> DataFrame:
+    """Add ``earlier``, the sum of ``value`` over all smaller ``place``; places lie within ``span`` of each other."""
+    group = F.floor(F.col("place") / width) if span > width else F.lit(0).cast("bigint")
+    grouped = totals.withColumn("group", group)
+    before = Window.partitionBy("group").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    own = grouped.withColumn("earlier", F.coalesce(F.sum("value").over(before), F.lit(0)))
+    if span <= width:
+        return own.drop("group")
+    sums = grouped.groupBy(F.col("group").alias("place")).agg(F.sum("value").alias("value"))
+    above = with_earlier(sums, width, span // width + 2).select(F.col("place").alias("group"), F.col("earlier").alias("above"))
+    return own.join(above, "group").withColumn("earlier", F.col("earlier") + F.col("above")).drop("group", "above")
+
+
 def running_sum_table(feed: DataFrame, range_width: int = DEFAULT_RANGE_WIDTH) -> DataFrame:
     """``seq, number, running_total``: the sum of numbers up to each seq (NULL as 0)."""
-    numbers = distinct_numbers(feed).withColumn("_range", F.floor(F.col("seq") / range_width))
-    value = F.coalesce(F.col("number"), F.lit(0))
-    range_totals = numbers.groupBy("_range").agg(F.sum(value).alias("_range_total"))
-    offsets = range_totals.select(
-        "_range",
-        (
-            F.sum("_range_total").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
-        ).alias("_offset"),
-    )
-    within = Window.partitionBy("_range").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
-    return numbers.join(offsets, "_range", "inner").select(
-        "seq",
-        "number",
-        (F.coalesce(F.col("_offset"), F.lit(0)) + F.sum(value).over(within)).cast("bigint").alias("running_total"),
-    )
+    first, last = feed.agg(F.min("seq"), F.max("seq")).first()
+    numbers = distinct_numbers(feed).withColumn("value", F.coalesce("number", F.lit(0))).withColumnRenamed("seq", "place")
+    summed = with_earlier(numbers, range_width, (last or 0) - (first or 0) + 1)
+    return summed.select(F.col("place").alias("seq"), "number", (F.col("earlier") + F.col("value")).cast("bigint").alias("running_total"))
 
 
 def total_of(numbers: DataFrame) -> DataFrame:

@@ -83,44 +83,38 @@ def _in_bucket(value: Column, low: int, high: int | None, inclusive_high: bool)
     return cond
 
 
-def bucket_histogram(sessions: DataFrame, value: Column, buckets, inclusive_high: bool) -> DataFrame:
-    """Sessions and their share per bucket; every bucket present, zero when empty.
+def bucket_histograms(sessions: DataFrame, kinds: dict[str, tuple]) -> DataFrame:
+    """Sessions and their share per ``kind`` and ``bucket``; every bucket present, zero when empty.
 
-    The share's denominator is all sessions, including those in no bucket.
+    ``kinds`` gives a column, its buckets and whether their upper bounds are inclusive. All are
+    counted in one pass. The share's denominator is all sessions, including those in no bucket.
     """
-    counters = [F.count(F.lit(1)).alias("_total")] + [
-        F.count_if(_in_bucket(value, low, high, inclusive_high)).alias(f"_b{i}")
-        for i, (_, low, high) in enumerate(buckets)
-    ]
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(label).alias("bucket"),
-                F.col(f"_b{i}").alias("session_count"),
-                F.col("_total").alias("total"),
-            )
-            for i, (label, _, _) in enumerate(buckets)
-        ]
-    )
-    return (
-        sessions.agg(*counters)
-        .select(F.inline(rows))
-        .select(
-            "bucket",
-            "session_count",
-            share_half_up(F.col("session_count"), F.col("total")).alias("ratio"),
-        )
-    )
+    counters, rows = [F.count(F.lit(1)).alias("_total")], []
+    for kind, (column, buckets, inclusive_high) in kinds.items():
+        for i, (label, low, high) in enumerate(buckets):
+            counters.append(F.count_if(_in_bucket(F.col(column), low, high, inclusive_high)).alias(f"_{kind}{i}"))
+            rows.append(F.struct(F.lit(kind).alias("kind"), F.lit(label).alias("bucket"), F.col(f"_{kind}{i}").alias("session_count"), F.col("_total").alias("total")))
+    ratio = share_half_up(F.col("session_count"), F.col("total")).alias("ratio")
+    return sessions.agg(*counters).select(F.inline(F.array(*rows))).select("kind", "bucket", "session_count", ratio)
+
+
+STEPS = {"step": ("step_length", STEP_BUCKETS, True)}
+VISITS = {"visit": ("visit_length", VISIT_BUCKETS, False)}
 
 
 def step_histogram(summary: DataFrame) -> DataFrame:
     """Sessions per step-count bucket (inclusive bounds) with their share."""
-    return bucket_histogram(summary, F.col("step_length"), STEP_BUCKETS, inclusive_high=True)
+    return bucket_histograms(summary, STEPS).drop("kind")
 
 
 def visit_histogram(summary: DataFrame) -> DataFrame:
     """Sessions per duration bucket (half-open bounds) with their share."""
-    return bucket_histogram(summary, F.col("visit_length"), VISIT_BUCKETS, inclusive_high=False)
+    return bucket_histograms(summary, VISITS).drop("kind")
+
+
+def length_histograms(summary: DataFrame) -> DataFrame:
+    """Both histograms, told apart by ``kind``, from one pass over the sessions."""
+    return bucket_histograms(summary, STEPS | VISITS)
 
 
 def round_measures(summary: DataFrame) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from clickflow.operators import ads, categories, numbers, prepare, products, sessions, text
 from clickflow.runtime import new_work_dir, use_utc
-from clickflow.sinks.tables import replace_partitions
+from clickflow.functions.times import strict_date
+from clickflow.sinks.tables import replace_range
 from clickflow.sources.files import read_text_lines
 from clickflow.sources.tables import read_table
 
@@ -35,19 +36,19 @@ def load_user_visit_action(spark: SparkSession, tables_dir: str, out_dir: str |
     """Validate and type raw actions into a clean table, with rejects in quarantine.
 
     Accepted rows go to ``<out_dir>/clean`` partitioned by date and rejected
-    rows, unchanged and with a reason, to ``<out_dir>/quarantine``; both
-    replace only the dates they touch, so re-running a date range replaces it.
-    Returns the clean rows read back from the table.
+    rows, unchanged and with a reason, to ``<out_dir>/quarantine``, partitioned
+    by ``day``, their date if it is valid. Re-running a date range replaces all
+    its days in both. Returns the clean rows of the range, read back.
     """
     raw = _actions(spark, tables_dir)
     if start is not None or end is not None:
         raw = sessions.filter_dates(raw, start, end)
     out_dir = out_dir or new_work_dir(spark, "user_visit_action")
     accepted, rejected = prepare.validate_actions(raw)
-    replace_partitions(accepted, f"{out_dir}/clean", ["date"])
-    replace_partitions(rejected, f"{out_dir}/quarantine", ["date"])
+    replace_range(accepted, f"{out_dir}/clean", "date", start, end)
+    replace_range(rejected.withColumn("day", strict_date(F.col("date"))), f"{out_dir}/quarantine", "day", start, end)
     clean = spark.read.schema(accepted.schema).parquet(f"{out_dir}/clean")
-    return clean.select(*accepted.columns)
+    return sessions.filter_dates(clean.select(*accepted.columns), start, end)
 
 
 def rejected_visit_actions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -325,7 +325,7 @@ def test_session_selection_uses_hits_from_any_row(spark):
     df = actions_df(spark, rows).withColumn("task_id", F.lit(1))
     kw, cat = sessions.session_condition_flags(f)
     got = {r.category_id: (r.click_count, r.order_count, r.pay_count)
-           for r in categories.selected_session_category_counts(df, ("task_id",), kw, cat).collect()}
+           for r in categories.selected_session_category_counts(df, ("task_id",), ["tea"], [4]).collect()}
     assert got == {4: (1, 0, 0), 8: (0, 2, 0)}
     lengths = sessions.selected_session_lengths(actions_df(spark, rows), kw, cat).collect()
     assert [(r.session_id, r.step_length) for r in lengths] == [(1, 3)]
@@ -333,9 +333,8 @@ def test_session_selection_uses_hits_from_any_row(spark):
 
 def test_unset_session_conditions_select_everything(spark):
     rows = [action(session_id=s, click=s) for s in (1, 2, 3)]
-    kw, cat = sessions.session_condition_flags(sessions.SessionFilter())
     df = actions_df(spark, rows).withColumn("task_id", F.lit(1))
-    assert categories.selected_session_category_counts(df, ("task_id",), kw, cat).count() == 3
+    assert categories.selected_session_category_counts(df, ("task_id",), None, None).count() == 3
 
 
 def test_word_count_file_job_replaces_the_output_folder(spark, scratch):
@@ -409,3 +408,47 @@ def test_broker_rows_become_records(spark):
     assert got == [("ad-clicks", 3, 17, dt.datetime(2026, 3, 1), "1772323384660,8,1,4,20"),
                    ("ad-clicks", 3, 18, dt.datetime(2026, 3, 1), None)]
     assert ads.parse_ad_clicks(record_columns(raw)).count() == 1
+
+
+def test_rerun_of_all_tasks_drops_rows_of_tasks_that_select_nothing_now(spark, scratch):
+    from clickflow.plans.tasks import run_all_tasks_top_categories
+
+    users = spark.createDataFrame([], "user_id bigint, username string, name string, age int, professional string, city string, sex string")
+    actions = actions_df(spark, [action(session_id=1, click=5), action(session_id=2, click=6, keyword="tea")])
+
+    def run(*params):
+        tasks = spark.createDataFrame([(i, "session", text) for i, text in enumerate(params)], "task_id bigint, task_type string, task_param string")
+        rows = run_all_tasks_top_categories(spark, actions, users, tasks, f"{scratch}/result", f"{scratch}/skipped").collect()
+        return sorted((r.task_id, r.category_id) for r in rows)
+
+    assert run("{}", '{"keywords": ["tea"]}', '{"categoryIds": ["--5,5"]}') == [(0, 5), (0, 6), (1, 6), (2, 5)]
+    assert run('{"keywords": ["milk"]}', '{"categoryIds": ["6"], "keywords": ["tea"]}') == [(1, 6)]
+
+
+def test_reload_of_a_range_replaces_its_days_only(spark, scratch):
+    from clickflow.plans.batch import load_user_visit_action
+
+    def load(name, rows, **bounds):
+        actions_df(spark, rows).write.parquet(f"{scratch}/{name}/user_visit_action.parquet")
+        kept = load_user_visit_action(spark, f"{scratch}/{name}", f"{scratch}/out", **bounds)
+        return sorted((str(r.date), r.session_id) for r in kept.collect())
+
+    bad = action(session_id=9, date="2026-03-06", when="soon")
+    first = [action(session_id=1, date="2026-03-05"), action(session_id=2, date="2026-03-06"), action(session_id=3, date="2026-03-07"), bad, action(date="")]
+    assert load("a", first) == [("2026-03-05", 1), ("2026-03-06", 2), ("2026-03-07", 3)]
+    rejected = spark.read.parquet(f"{scratch}/out/quarantine")
+    assert sorted((r.date, r.reason) for r in rejected.collect()) == [("", "bad_date"), ("2026-03-06", "bad_time")]
+    assert load("b", [action(session_id=4, date="2026-03-05")], start="2026-03-05", end="2026-03-06") == [("2026-03-05", 4)]
+    stored = spark.read.parquet(f"{scratch}/out/clean").select("date", "session_id").collect()
+    assert sorted((str(r.date), r.session_id) for r in stored) == [("2026-03-05", 4), ("2026-03-07", 3)]
+    assert [r.reason for r in spark.read.parquet(f"{scratch}/out/quarantine").collect()] == ["bad_date"]
+
+
+def test_running_sum_needs_several_levels_for_sparse_numbers(spark):
+    feed = [(seq * seq * 7 - 500, seq if seq % 5 else None) for seq in range(60)]
+    got = {r.seq: r.running_total for r in numbers.running_sum_table(spark.createDataFrame(feed, "seq bigint, number bigint"), 8).collect()}
+    total, want = 0, {}
+    for seq, number in feed:
+        total += number or 0
+        want[seq] = total
+    assert got == want
