@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.operators import ads, categories, numbers, prepare, products, sessions, text
+from clickflow.operators import ads, categories, numbers, prepare, products, relations, sessions, text
 from clickflow.runtime import new_work_dir, use_utc
 from clickflow.functions.times import strict_date
 from clickflow.sinks.tables import replace_range
@@ -403,3 +403,21 @@ def word_count_file_job(spark: SparkSession, input_path: str, output_path: str)
     written = spark.read.text(output_path)
     fields = F.split(F.col("value"), "\t", -1)
     return written.select(fields[0].alias("word"), fields[1].cast("bigint").alias("count"))
+
+
+# --- what goes together ---------------------------------------------------------
+
+
+def page_conversion_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often visitors went straight from one page to another, and in what share of its views."""
+    return relations.page_conversion(_actions(spark, tables_dir))
+
+
+def bought_together_job(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    """The ``n`` products most often paid for in the same sessions as each product."""
+    return relations.bought_together(_actions(spark, tables_dir), n)
+
+
+def friend_suggestions_job(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` people whom most of a user's listed friends list, but the user does not."""
+    return relations.friend_suggestions(read_table(spark, tables_dir, "friend_lines"), n)
