@@ -14,7 +14,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from clickflow.runtime import new_work_dir, use_rocksdb_state, use_utc
-from clickflow.sources.kafka import line_messages
+from clickflow.sources.kafka import line_messages, publish_lines
 from clickflow.sources.tables import read_table, stream_table
 from clickflow.streaming import ads as stream_ads
 from clickflow.streaming import numbers as stream_numbers
@@ -107,9 +107,12 @@ def running_sum(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     return stream_numbers.latest_total(spark, out)
 
 
-def publish_friend_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The keyless messages that publishing the friend-list file sends, one per line.
+def publish_friend_lines(spark: SparkSession, tables_dir: str, bootstrap_servers: str | None = None, topic: str = "friend-lines") -> DataFrame:
+    """Publish the friend-list file, one keyless message per line, and return the messages.
 
-    ``clickflow.sources.kafka.publish_lines`` sends them to a topic.
+    They are sent to ``topic`` when a broker is given.
     """
-    return line_messages(read_table(spark, tables_dir, "friend_lines"))
+    messages = line_messages(read_table(spark, tables_dir, "friend_lines"))
+    if bootstrap_servers:
+        publish_lines(messages, bootstrap_servers, topic)
+    return messages

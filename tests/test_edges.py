@@ -79,3 +79,16 @@ def test_a_rerun_without_rows_leaves_none(spark, scratch):
     replace_partition(rows.withColumn("task_id", F.lit(2)), scratch, "task_id", 2)
     replace_partition(rows.where("n > 9"), scratch, "task_id", 1)
     assert [r.task_id for r in read_result(spark, scratch, "n long, task_id long").collect()] == [2]
+
+
+def test_friend_lines_are_sent_when_a_broker_is_given(spark, scratch, monkeypatch):
+    from clickflow.plans import streams
+
+    # Made-up friend lists, and a stand-in for the broker's writer.
+    spark.createDataFrame([("1,2 3",), ("",)], "value string").write.parquet(f"{scratch}/friend_lines.parquet")
+    sent = []
+    monkeypatch.setattr(streams, "publish_lines", lambda rows, *to: sent.append((sorted(r.value for r in rows.collect()), to)))
+    streams.publish_friend_lines(spark, scratch)
+    assert sent == []
+    streams.publish_friend_lines(spark, scratch, "broker:9092", "friends")
+    assert sent == [(["", "1,2 3"], ("broker:9092", "friends"))]
