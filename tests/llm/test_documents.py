@@ -151,6 +151,16 @@ def test_fingerprints_of_edited_texts(docs, nothing):
     assert fingerprints.compare_edited(nothing).count() == 0
 
 
+def test_near_copies_that_fill_much_of_the_table_stay_alike(spark):
+    words = lambda seed, n: [f"t{x}" for x in np.random.default_rng(seed).integers(0, 400, n)]
+    common = words(0, 120)
+    copies = [(1000 + i, " ".join([*common[: 3 * i], f"own{i}", *common[3 * i + 1 :]])) for i in range(30)]
+    others = [(i, " ".join(words(i + 1, 60))) for i in range(60)]
+    rows = fingerprints.compare_edited(spark.createDataFrame(copies + others, "doc_id long, text string")).collect()
+    assert min(r.near_next for r in rows if 1000 <= r.doc_id < 1029) > 0.5
+    assert np.mean([r.near_next for r in rows if r.doc_id < 59]) < 0.2
+
+
 def test_audit_finds_every_damaged_record(spark):
     pages = spark.range(3000).select(F.col("id").alias("page_id"), F.lit("http://example.org").alias("url"), F.when(F.col("id") != 9, F.concat(F.lit("page "), "id")).alias("html"))
     records = fixity.archive_records(pages)
