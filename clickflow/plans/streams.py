@@ -73,9 +73,13 @@ def stream_top_ads(spark: SparkSession, tables_dir: str, n: int = 3, out_dir: st
 
 
 def stream_ad_trend(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Live clicks per ad over sliding one-hour windows with a click-time watermark; returns the latest counts."""
+    """Live clicks per ad over sliding one-hour windows with a click-time watermark; returns the latest counts.
+
+    The backlog is one batch, so no click in it is late, whatever the order and number of its files.
+    """
     out = _prepare(spark, "ad_trend", out_dir)
-    finish(stream_ads.stream_ad_trend(stream_table(spark, tables_dir, "ad_log"), out, trigger=DRAIN_TRIGGER))
+    records = stream_table(spark, tables_dir, "ad_log", whole=True)
+    finish(stream_ads.stream_ad_trend(records, out, trigger=DRAIN_TRIGGER))
     return stream_ads.trend_windows(spark, out)
 
 

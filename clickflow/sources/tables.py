@@ -55,16 +55,21 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 BATCH_BYTES = 8 << 30
 
 
-def stream_table(spark: SparkSession, tables_dir: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, tables_dir: str, name: str, files_per_trigger: int | None = None,
+                 whole: bool = False) -> DataFrame:
     """Read table ``name`` as a stream of new Parquet files.
 
     The file source stands in for a broker topic where none is attached: each
     new file is a set of records, and offsets are committed in the query
     checkpoint. One micro-batch takes ``files_per_trigger`` files at most, or
-    ``BATCH_BYTES`` of them when that is not given.
+    ``BATCH_BYTES`` of them when that is not given. With ``whole``, it takes
+    everything there is, for queries that drop what is late against an earlier batch.
     """
-    bound = ("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else ("maxBytesPerTrigger", BATCH_BYTES)
-    reader = spark.readStream.schema(SCHEMAS[name]).option(*bound)
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    elif not whole:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     # The file source wants a folder or a glob; a one-character class turns the
     # table path into a glob that matches both a single file and a folder.
     path = table_path(tables_dir, name)

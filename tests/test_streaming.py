@@ -164,6 +164,21 @@ def test_ad_trend_windows_and_lateness(spark, scratch):
     assert got == brute_force_trend(kept)
 
 
+def test_ad_trend_counts_late_clicks_of_a_large_backlog(spark, scratch, monkeypatch):
+    from clickflow.plans import streams
+    from clickflow.sources import tables
+
+    monkeypatch.setattr(tables, "BATCH_BYTES", 1)  # any backlog of several files is a large one
+    times = [T0 + dt.timedelta(hours=h) for h in (48, 47, 20, 0)]
+    for i, when in enumerate(times):
+        add_file(spark, f"{scratch}/ad_log.parquet", [click(i, user=1, when=when)])
+    got = {
+        (int(r.window_start.replace(tzinfo=dt.timezone.utc).timestamp()), r.ad_id): r.click_count
+        for r in streams.stream_ad_trend(spark, scratch).collect()
+    }
+    assert got == brute_force_trend([(when, 1) for when in times])
+
+
 def test_dynamic_blacklist_users_over_whole_table(spark, data_root):
     from clickflow.operators import ads
     from clickflow.plans import batch, streams
