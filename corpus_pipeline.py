@@ -19,7 +19,7 @@ LEAST_QUALITY = 0.2
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told, such as empty ones."""
+    """Drop documents whose language cannot be told, such as empty ones, or is none that documents declare."""
     found = language.identify_languages(queries.declared_documents(docs), language.fit_languages(docs), LEAST_LANGUAGE)
     return docs.join(found.where("not accepted").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 

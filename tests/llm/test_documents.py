@@ -187,3 +187,14 @@ def test_language_by_text_and_declaration(spark, data_root, docs, nothing):
     odd = {r.doc_id: r for r in language.identify_languages(as_input(docs, F.lit("en")), model).collect()}
     assert not any(odd[i].accepted for i in (0, 3, 6, 9))
     assert language.identify_languages(as_input(nothing, F.lit("en")), model).count() == 0
+
+
+def test_texts_in_no_known_language_are_other(spark, data_root):
+    known = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
+    model = language.fit_languages(known)
+    letters = np.random.default_rng(5).integers(97, 123, (60, 6), dtype=np.uint8)
+    foreign = ["Все люди рождаются свободными и равными в своем достоинстве и правах", "人人生而自由，在尊严和权利上一律平等。", "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan", " ".join(bytes(w).decode() for w in letters)]
+    texts = spark.createDataFrame([(-1 - i, t) for i, t in enumerate(foreign)], "doc_id long, text string").union(known.select("doc_id", "text"))
+    rows = language.identify_languages(texts.select("doc_id", "text", F.lit("en").alias("declared"), F.lit("h").alias("host"), F.lit("").alias("suffix")), model).collect()
+    assert {(r.doc_id, r.language, r.accepted) for r in rows if r.doc_id < 0} == {(-1 - i, "other", False) for i in range(len(foreign))}
+    assert not any(r.language == "other" for r in rows if r.doc_id >= 0)
