@@ -109,8 +109,18 @@ def without_windows(least: int):
     return remove
 
 
+def one_row_each(docs: DataFrame) -> DataFrame:
+    """The documents with one row for each `doc_id`: of several, the one with the greatest text. Rows without an id all stay."""
+    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if repeated.isEmpty():
+        return docs
+    row = F.struct("text", *(c for c in docs.columns if c != "text"))
+    single = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.max(row).alias("row")).select("row.*")
+    return docs.join(repeated, "doc_id", "left_anti").unionByName(single)
+
+
 def repeated_passages(docs: DataFrame, least: int = 20) -> tuple[DataFrame, DataFrame]:
-    """What to remove from `docs` (`doc_id` unique, `text`).
+    """What to remove from `docs` (`doc_id`, `text`). Rows that repeat a `doc_id` count as one, see `one_row_each`.
 
     Words are runs of anything but ASCII white space. A word goes if a window of `least` words
     around it also starts earlier: in a document with a smaller id, or further ahead in the
@@ -120,7 +130,7 @@ def repeated_passages(docs: DataFrame, least: int = 20) -> tuple[DataFrame, Data
     joined by one space; and the documents that lose words, with `n_removed`, `kept_text` and
     `kept_sha256`. A null text has no words. Documents without an id only appear in the first.
     """
-    own = docs.select(F.col("doc_id").cast("long"), "text")
+    own = one_row_each(docs.select(F.col("doc_id").cast("long"), "text"))
     summary = written(own.mapInArrow(anchors_of(least), "doc_id long, n_words long, words_sha256 string, anchors array<long>"), "passage-anchors")
     anchors = summary.where("doc_id is not null").select("doc_id", F.explode("anchors").alias("anchor"))
     repeated = anchors.groupBy("anchor").count().where("count > 1").select("anchor")

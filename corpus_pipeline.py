@@ -38,7 +38,8 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def no_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove passages of 20 words or more that occurred in an earlier document; texts without any stay as they are."""
+    """Remove passages of 20 words or more that occurred in an earlier document; texts without any stay as they are. Repeated rows of a document become one."""
+    docs = substrings.one_row_each(docs)
     _, changed = substrings.repeated_passages(docs)
     both = docs.join(changed.select("doc_id", "kept_text"), "doc_id", "left").withColumn("text", F.coalesce("kept_text", "text"))
     return both.withColumn("n_chars", F.when(F.col("kept_text").isNull(), F.col("n_chars")).otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType)).select(*docs.columns)

@@ -106,6 +106,14 @@ def test_repeated_passages_equal_brute_force(docs, nothing):
     assert substrings.repeated_passages(nothing)[0].count() == 0
 
 
+def test_a_repeated_row_is_no_repeated_passage(spark):
+    text = " ".join(f"w{i}" for i in range(50))
+    rows = spark.createDataFrame([(1, text), (1, text), (2, "short"), (3, text), (None, text)], "doc_id long, text string").repartition(2)
+    summary, changed = substrings.repeated_passages(rows)
+    assert sorted((r.doc_id or 0, r.n_words) for r in summary.collect()) == [(0, 50), (1, 50), (2, 1), (3, 50)]
+    assert [(r.doc_id, r.n_removed) for r in changed.collect()] == [(3, 50)]
+
+
 def shingles(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
