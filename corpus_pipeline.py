@@ -15,7 +15,7 @@ from clickflow.llm.tables import written
 
 #: Documents go when their language, or that they are good, is less likely than this.
 LEAST_LANGUAGE = 0.5
-LEAST_QUALITY = 0.2
+LEAST_QUALITY = 0.5
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
