@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.llm import bpe, fingerprints, jaccard, language, neighbours, packing, quality, substrings, token_counts
+from clickflow.llm import bpe, fingerprints, jaccard, language, mixing, neighbours, packing, quality, search, substrings, token_counts
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -86,3 +86,14 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     summary, changed = substrings.repeated_passages(read(spark, folder, "documents"), least=20)
     both = summary.join(changed.drop("kept_text"), "doc_id", "left")
     return both.select("doc_id", "n_words", F.coalesce("n_removed", F.lit(0)).alias("n_removed"), F.coalesce("kept_sha256", "words_sha256").alias("kept_sha256"))
+
+
+def search_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return search.rank_documents(read(spark, folder, "documents"), read(spark, folder, "benchmark"), most=20)
+
+
+def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document goes into a mix in which sources weigh 1, 2, 3, 1, 2, 3 and so on."""
+    documents, mix = mixing.mix_documents(read(spark, folder, "documents"), weights=(1, 2, 3), most=3)
+    return mixing.words_taken(documents, mix).select("doc_id", "size", "source_size", "target", "taken")
