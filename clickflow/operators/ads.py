@@ -61,13 +61,12 @@ def click_struct(value: Column) -> Column:
 CLICK_COLUMNS = ["kafka_partition", "kafka_offset", "ts", "date", "province_id", "city_id", "user_id", "ad_id"]
 
 
-def parse_ad_clicks(records: DataFrame) -> DataFrame:
-    """Typed click rows from distinct records; lines that do not parse drop out."""
-    return (
-        records.select("kafka_partition", "kafka_offset", click_struct(F.col("value")).alias("c"))
-        .where(F.col("c").isNotNull())
-        .select("kafka_partition", "kafka_offset", "c.*")
-    )
+def parse_ad_clicks(records: DataFrame, keep: tuple[str, ...] = ("kafka_partition", "kafka_offset")) -> DataFrame:
+    """Typed click rows from distinct records, with the columns to ``keep``; lines that do not parse drop out.
+
+    A generator parses each line once, however many of the columns are used later.
+    """
+    return records.select(*keep, F.inline(F.array(click_struct(F.col("value"))))).where(F.col("ts").isNotNull())
 
 
 def reject_reason(value: Column) -> Column:

@@ -16,6 +16,7 @@ from clickflow.functions.times import strict_date
 from clickflow.sinks.tables import replace_range
 from clickflow.sources.files import read_text_lines
 from clickflow.sources.tables import read_table
+from clickflow.streaming.blacklist import add_bans, with_shared_bans
 
 
 def _actions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -246,8 +247,10 @@ def _clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ads.parse_ad_clicks(_ad_records(spark, tables_dir))
 
 
-def _clean_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ads.drop_blacklisted(_clicks(spark, tables_dir), read_table(spark, tables_dir, "ad_blacklist"))
+def _clean_clicks(spark: SparkSession, tables_dir: str, blacklist_dir: str | None = None) -> DataFrame:
+    """Clicks of users who are neither listed nor banned by a job that shares the list in ``blacklist_dir``."""
+    banned = with_shared_bans(read_table(spark, tables_dir, "ad_blacklist"), blacklist_dir)
+    return ads.drop_blacklisted(_clicks(spark, tables_dir), banned)
 
 
 def parse_ad_clicks(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
@@ -268,9 +271,9 @@ def rejected_ad_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ads.rejected_ad_records(records)
 
 
-def drop_blacklisted(spark: SparkSession, tables_dir: str) -> DataFrame:
+def drop_blacklisted(spark: SparkSession, tables_dir: str, blacklist_dir: str | None = None) -> DataFrame:
     """Parsed clicks of users not on the blacklist."""
-    return _clean_clicks(spark, tables_dir)
+    return _clean_clicks(spark, tables_dir, blacklist_dir)
 
 
 def daily_user_ad_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -278,39 +281,34 @@ def daily_user_ad_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ads.daily_user_ad_clicks(_clicks(spark, tables_dir))
 
 
-def detect_abusers(spark: SparkSession, tables_dir: str, threshold: int = 100, blacklist_path: str | None = None) -> DataFrame:
+def detect_abusers(spark: SparkSession, tables_dir: str, threshold: int = 100, blacklist_dir: str | None = None) -> DataFrame:
     """Users with at least ``threshold`` clicks on one ad on one day.
 
-    They are appended to the blacklist table at ``blacklist_path`` (a new
-    folder under the shared work folder by default); the listed users are
-    returned as this run wrote them.
+    They are added to the blacklist that ad jobs share in ``blacklist_dir`` (a new folder under
+    the shared work folder by default), and returned as this run wrote them.
     """
     abusers = ads.detect_abusers(ads.daily_user_ad_clicks(_clicks(spark, tables_dir)), threshold)
-    run_path = new_work_dir(spark, "abusers")
-    abusers.write.parquet(run_path)
-    listed = spark.read.schema("user_id bigint").parquet(run_path)
-    listed.write.mode("append").parquet(blacklist_path or new_work_dir(spark, "ad_blacklist"))
-    return listed
+    return add_bans(abusers, blacklist_dir or new_work_dir(spark, "ad_blacklist"), "detect_abusers")
 
 
-def city_ad_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
+def city_ad_clicks(spark: SparkSession, tables_dir: str, blacklist_dir: str | None = None) -> DataFrame:
     """Clicks per day, province, city and ad without blacklisted users."""
-    return ads.city_ad_clicks(_clean_clicks(spark, tables_dir))
+    return ads.city_ad_clicks(_clean_clicks(spark, tables_dir, blacklist_dir))
 
 
-def province_ad_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
+def province_ad_clicks(spark: SparkSession, tables_dir: str, blacklist_dir: str | None = None) -> DataFrame:
     """Clicks per day, province and ad without blacklisted users (city totals summed over cities)."""
-    return ads.province_ad_clicks(ads.city_ad_clicks(_clean_clicks(spark, tables_dir)))
+    return ads.province_ad_clicks(ads.city_ad_clicks(_clean_clicks(spark, tables_dir, blacklist_dir)))
 
 
-def top_ads_by_province(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
+def top_ads_by_province(spark: SparkSession, tables_dir: str, n: int = 3, blacklist_dir: str | None = None) -> DataFrame:
     """Per province, the ``n`` largest day-and-ad totals, all days competing together."""
-    return ads.top_ads_by_province(ads.province_clicks(_clean_clicks(spark, tables_dir)), n)
+    return ads.top_ads_by_province(ads.province_clicks(_clean_clicks(spark, tables_dir, blacklist_dir)), n)
 
 
-def top_ads_by_province_daily(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
+def top_ads_by_province_daily(spark: SparkSession, tables_dir: str, n: int = 3, blacklist_dir: str | None = None) -> DataFrame:
     """Per day and province, the ``n`` ads with most clicks."""
-    return ads.top_ads_by_province_daily(ads.province_clicks(_clean_clicks(spark, tables_dir)), n)
+    return ads.top_ads_by_province_daily(ads.province_clicks(_clean_clicks(spark, tables_dir, blacklist_dir)), n)
 
 
 def ad_trend(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from clickflow.sources.tables import read_table, stream_table
 from clickflow.streaming import ads as stream_ads
 from clickflow.streaming import numbers as stream_numbers
 from clickflow.streaming import text as stream_text
+from clickflow.streaming.blacklist import with_shared_bans
 from clickflow.streaming.common import DRAIN_TRIGGER, finish
 
 
@@ -44,30 +45,53 @@ def stream_user_ad_clicks(spark: SparkSession, tables_dir: str, out_dir: str | N
     return stream_ads.summed_batch_counts(spark, out)
 
 
-def stream_dynamic_blacklist(spark: SparkSession, tables_dir: str, threshold: int = 100,
-                             out_dir: str | None = None) -> DataFrame:
-    """Stream clicks, drop banned users, count, and ban users reaching ``threshold``; returns the new bans."""
+def stream_dynamic_blacklist(spark: SparkSession, tables_dir: str, threshold: int = 100, out_dir: str | None = None,
+                             blacklist_dir: str | None = None) -> DataFrame:
+    """Stream clicks, drop banned users, count, and ban users reaching ``threshold``; returns the new bans.
+
+    Give the same ``blacklist_dir`` to all ad jobs to make them share their bans.
+    """
     out = _prepare(spark, "dynamic_blacklist", out_dir)
     seed = partial(read_table, spark, tables_dir, "ad_blacklist")  # read again before every batch
-    query = stream_ads.stream_dynamic_blacklist(
-        stream_table(spark, tables_dir, "ad_log"), seed, out, threshold, DRAIN_TRIGGER
-    )
-    finish(query)
-    return stream_ads.banned_users(spark, out)
+    finish(stream_ads.stream_dynamic_blacklist(stream_table(spark, tables_dir, "ad_log"), seed, out, threshold, DRAIN_TRIGGER, blacklist_dir))
+    return stream_ads.banned_users(spark, out, blacklist_dir)
+
+
+def stream_dynamic_blacklist_batches(spark: SparkSession, tables_dir: str, threshold: int = 100, out_dir: str | None = None,
+                                     blacklist_dir: str | None = None) -> DataFrame:
+    """Ban abusive clickers in fixed hourly batches of arrival; returns each new ban with the hour, counted from the epoch, that caused it.
+
+    The backlog is read as one, so its hours count in their order, whatever file they lie in.
+    """
+    out = _prepare(spark, "hourly_blacklist", out_dir)
+    seed = partial(read_table, spark, tables_dir, "ad_blacklist")
+    records = stream_table(spark, tables_dir, "ad_log", whole=True)
+    finish(stream_ads.stream_dynamic_blacklist(records, seed, out, threshold, DRAIN_TRIGGER, blacklist_dir, hourly=True))
+    return stream_ads.banned_users(spark, out, blacklist_dir)
+
+
+def stream_ad_report_job(spark: SparkSession, tables_dir: str, threshold: int = 100, out_dir: str | None = None,
+                         blacklist_dir: str | None = None) -> DataFrame:
+    """Ban abusers hour by hour, and build all ad reports from the clicks that remain; returns the totals per day, province, city and ad."""
+    out = _prepare(spark, "ad_report", out_dir)
+    seed = partial(read_table, spark, tables_dir, "ad_blacklist")
+    records = stream_table(spark, tables_dir, "ad_log", whole=True)
+    finish(stream_ads.stream_ad_report(records, seed, out, blacklist_dir, threshold, trigger=DRAIN_TRIGGER))
+    return stream_ads.city_totals(spark, out)
 
 
-def stream_city_ad_clicks(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_city_ad_clicks(spark: SparkSession, tables_dir: str, out_dir: str | None = None, blacklist_dir: str | None = None) -> DataFrame:
     """Running clicks per event day, province, city and ad without blacklisted users; returns the final totals."""
     out = _prepare(spark, "city_ad_clicks", out_dir)
-    blacklist = read_table(spark, tables_dir, "ad_blacklist")
+    blacklist = with_shared_bans(read_table(spark, tables_dir, "ad_blacklist"), blacklist_dir)
     finish(stream_ads.stream_city_ad_clicks(stream_table(spark, tables_dir, "ad_log"), blacklist, out, DRAIN_TRIGGER))
     return stream_ads.city_totals(spark, out)
 
 
-def stream_top_ads(spark: SparkSession, tables_dir: str, n: int = 3, out_dir: str | None = None) -> DataFrame:
+def stream_top_ads(spark: SparkSession, tables_dir: str, n: int = 3, out_dir: str | None = None, blacklist_dir: str | None = None) -> DataFrame:
     """Re-rank province day-and-ad totals after every batch; returns the final published ranking."""
     out = _prepare(spark, "top_ads", out_dir)
-    blacklist = read_table(spark, tables_dir, "ad_blacklist")
+    blacklist = with_shared_bans(read_table(spark, tables_dir, "ad_blacklist"), blacklist_dir)
     finish(stream_ads.stream_top_ads(stream_table(spark, tables_dir, "ad_log"), blacklist, out, n, DRAIN_TRIGGER))
     return stream_ads.published_ranking(spark, out)
 

@@ -1,8 +1,8 @@
 """Broker topics: reading text records and publishing lines.
 
 Records keep their broker position (topic, partition, offset), which
-identifies a record: a redelivered copy has the same position and is dropped
-by ``distinct_records``. Offsets are committed in the streaming query's
+identifies a record: a redelivered copy has the same position (see
+``clickflow.streaming.positions``). Offsets are committed in the streaming query's
 checkpoint, so a restart continues after the last processed record; with no
 checkpoint a live job starts at the latest offset.
 """
@@ -45,17 +45,6 @@ def read_kafka_lines(
     return record_columns(reader.load())
 
 
-def distinct_records(stream: DataFrame) -> DataFrame:
-    """Drop redelivered copies of a record across micro-batches.
-
-    Every position seen stays in state, so a record counts once however far its
-    arrival lags behind the newest one. A live broker source reads each position
-    once per checkpoint and does not need this step; tables and files that hold
-    copies do.
-    """
-    return stream.dropDuplicates(RECORD_KEY)
-
-
 def publish_lines(messages: DataFrame, bootstrap_servers: str, topic: str) -> None:
     """Send every row's ``value`` (and ``key``, NULL for none) as one message to ``topic``."""
     (

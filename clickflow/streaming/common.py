@@ -7,7 +7,6 @@ overwrites exactly its own partition, so the output never double counts.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 LIVE_TRIGGER = {"processingTime": "5 seconds"}
@@ -37,11 +36,6 @@ def write_batch(df: DataFrame, path: str, batch_id: int, keys: tuple[str, ...] =
     (writer.partitionBy(*keys) if keys else writer).parquet(f"{path}/batch_id={batch_id}")
 
 
-def highest(changes: DataFrame, keys: list[str]) -> DataFrame:
-    """The current value of totals that never fall, from every batch's changed totals."""
-    return changes.groupBy(*keys).agg(F.max("click_count").alias("click_count"))
-
-
 def write_batch_text(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch's ``value`` lines into a folder of its own, replacing it."""
     df.select("value").write.mode("overwrite").text(f"{path}/batch_id={batch_id}")

@@ -6,30 +6,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.operators.numbers import total_of
-from clickflow.sinks.tables import read_result
-from clickflow.streaming.common import start, write_batch
+from clickflow.streaming.common import start
+from clickflow.streaming.positions import SEEN, new_records
+from clickflow.streaming.tables import BatchTable, BatchTables
 
-TOTAL_SCHEMA = "total bigint, numbers bigint, batch_id bigint"
+TABLES = {"seen": SEEN, "totals": BatchTable("total bigint, numbers bigint")}
 
 
 def running_sum(feed: DataFrame, out_dir: str, trigger: dict | None = None):
     """Emit the total of all numbers seen so far after every trigger.
 
-    Re-emitted copies of a sequence number are dropped, however late they or
-    the first copy arrive. The total is a one-row aggregate in complete
-    mode; each batch's total is stored under its batch id.
+    Re-emitted copies of a sequence number are dropped, however late they or the first copy
+    arrive. Each batch's total is stored under its batch id and builds on that of the one before.
     """
-    numbers = feed.dropDuplicates(["seq"])
+    tables = BatchTables(feed.sparkSession, out_dir, TABLES)
+    placed = feed.select(F.lit("numbers").alias("topic"), F.lit(0).alias("kafka_partition"), F.col("seq").alias("kafka_offset"), "*")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out_dir}/totals", batch_id)
+        added = total_of(new_records(tables, batch, batch_id))
+        both = tables.newest("totals", batch_id).union(added.select("total", "numbers"))
+        tables.write("totals", both.agg(F.sum("total").cast("bigint").alias("total"), F.coalesce(F.sum("numbers"), F.lit(0)).cast("bigint").alias("numbers")), batch_id)
+        tables.commit(batch_id)
 
-    writer = total_of(numbers).writeStream.outputMode("complete").foreachBatch(per_batch)
-    return start(writer, f"{out_dir}/checkpoint", trigger)
+    return start(placed.writeStream.foreachBatch(per_batch), f"{out_dir}/checkpoint", trigger)
 
 
 def latest_total(spark, out_dir: str) -> DataFrame:
-    totals = read_result(spark, f"{out_dir}/totals", TOTAL_SCHEMA)
-    return totals.agg(
-        F.max_by("total", "batch_id").alias("total"), F.max_by("numbers", "batch_id").alias("numbers")
-    )
+    return BatchTables(spark, out_dir, TABLES).newest("totals")

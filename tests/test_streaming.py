@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from clickflow.sinks.tables import read_result
 from clickflow.streaming import ads as stream_ads
+from clickflow.streaming import positions
+from clickflow.streaming import tables as stream_tables
 from clickflow.streaming import text as stream_text
 from clickflow.streaming.common import DRAIN_TRIGGER, finish, write_batch
 
@@ -195,7 +197,6 @@ def test_dynamic_blacklist_users_over_whole_table(spark, data_root):
 def test_replayed_blacklist_batch_changes_nothing(spark, scratch):
     out = f"{scratch}/out"
     seed = spark.createDataFrame([(99,)], "user_id bigint")
-    stream_ads.prepare_blacklist_tables(spark, out)
     day2 = T0 + dt.timedelta(days=1)
     first = spark.createDataFrame([click(i, user=7) for i in range(3)] + [click(3, user=8, when=day2)], LOG_SCHEMA)
     second = spark.createDataFrame([click(10 + i, user=7) for i in range(2)] + [click(20, user=8, when=day2)], LOG_SCHEMA)
@@ -225,14 +226,13 @@ def stop_at_write(monkeypatch, number):
         if len(done) == number:
             raise RuntimeError("stopped")
 
-    monkeypatch.setattr(stream_ads, "write_batch", failing)
+    monkeypatch.setattr(stream_tables, "write_batch", failing)
 
 
 @pytest.mark.parametrize("number", [1, 2, 3])
 def test_blacklist_batch_stopped_between_writes_is_made_good_by_its_replay(spark, scratch, monkeypatch, number):
     out = f"{scratch}/out"
     seed = spark.createDataFrame([(99,)], "user_id bigint")
-    stream_ads.prepare_blacklist_tables(spark, out)
     first = spark.createDataFrame([click(i, user=7) for i in range(3)], LOG_SCHEMA)
     second = spark.createDataFrame([click(10 + i, user=7) for i in range(2)], LOG_SCHEMA)
     stream_ads.blacklist_batch(first, 0, seed, out, 5)
@@ -245,8 +245,8 @@ def test_blacklist_batch_stopped_between_writes_is_made_good_by_its_replay(spark
     assert [r.click_count for r in stream_ads.summed_batch_counts(spark, out).collect()] == [5]
 
 
-@pytest.mark.parametrize("kind", ["ranking", "city"])
-def test_stream_stopped_while_publishing_loses_nothing(spark, scratch, monkeypatch, kind):
+@pytest.mark.parametrize("kind, number", [("ranking", 1), ("ranking", 2), ("ranking", 3), ("city", 1), ("city", 2)])
+def test_stream_stopped_while_publishing_loses_nothing(spark, scratch, monkeypatch, kind, number):
     folder, out = f"{scratch}/log", f"{scratch}/out"
     blacklist = spark.createDataFrame([(99,)], "user_id bigint")
     run, read = {
@@ -257,7 +257,7 @@ def test_stream_stopped_while_publishing_loses_nothing(spark, scratch, monkeypat
     finish(run(source(spark, folder), blacklist, out, trigger=DRAIN_TRIGGER))
     add_file(spark, folder, [click(2, 1, province=1)])
     with monkeypatch.context() as stopping:
-        stop_at_write(stopping, 1)
+        stop_at_write(stopping, number)
         with pytest.raises(Exception, match="stopped"):
             finish(run(source(spark, folder), blacklist, out, trigger=DRAIN_TRIGGER))
     finish(run(source(spark, folder), blacklist, out, trigger=DRAIN_TRIGGER))
@@ -326,9 +326,138 @@ def test_running_sum_survives_a_restart(spark, scratch):
 def test_blacklist_stream_quarantines_bad_records(spark, scratch):
     out = f"{scratch}/out"
     seed = spark.createDataFrame([(99,)], "user_id bigint")
-    stream_ads.prepare_blacklist_tables(spark, out)
     bad = [("ad-clicks", 0, 50, T0, None), ("ad-clicks", 0, 51, T0, "1,2"), ("ad-clicks", 0, 52, T0, "1;2;3;4;5")]
     batch = spark.createDataFrame([click(0, user=1)] + bad, LOG_SCHEMA)
     stream_ads.blacklist_batch(batch, 0, seed, out, 100)
     got = sorted((r.kafka_offset, r.reason) for r in spark.read.parquet(f"{out}/quarantine").collect())
     assert got == [(50, "missing"), (51, "short"), (52, "short")]
+
+
+# --- committed tables, positions, shared bans and the joint report ----------------------
+
+def totals_table(spark, path):
+    return stream_tables.BatchTables(spark, path, {"t": stream_tables.BatchTable("k bigint, click_count bigint", stream_tables.summed("k"))})
+
+
+def test_readers_open_few_folders_and_never_an_uncommitted_batch(spark, scratch, monkeypatch):
+    monkeypatch.setattr(stream_tables, "SNAPSHOT_BATCHES", 3)
+    tables = totals_table(spark, scratch)
+    assert tables.read("t").count() == 0
+    for batch in range(11):
+        tables.write("t", spark.createDataFrame([(batch % 2, 1), (7, 1)], "k bigint, click_count bigint"), batch)
+        assert sorted(map(tuple, tables.read("t").collect())) == [(k, n) for k, n in ((0, (batch + 1) // 2), (1, batch // 2), (7, batch)) if n]
+        tables.commit(batch)
+        assert len({f.rpartition("/")[0] for f in tables.before("t", batch + 1).inputFiles()}) <= 3
+    assert sorted(map(tuple, tables.read("t").collect())) == [(0, 6), (1, 5), (7, 11)]
+
+
+def test_a_stop_while_a_snapshot_is_made_changes_nothing(spark, scratch, monkeypatch):
+    monkeypatch.setattr(stream_tables, "SNAPSHOT_BATCHES", 2)
+    tables, one = totals_table(spark, scratch), spark.createDataFrame([(1, 1)], "k bigint, click_count bigint")
+    for batch in range(4):
+        tables.write("t", one, batch)
+        if batch % 2:
+            with monkeypatch.context() as stopping:
+                stopping.setattr(stream_tables, "replace_text", lambda *_: (_ for _ in ()).throw(RuntimeError("stopped")))
+                with pytest.raises(RuntimeError):
+                    tables.commit(batch)
+            assert [tuple(r) for r in tables.read("t").collect()] == [(1, batch)]
+            tables.write("t", one, batch)
+        tables.commit(batch)
+        assert [tuple(r) for r in tables.read("t").collect()] == [(1, batch + 1)]
+
+
+def test_positions_are_few_ranges_and_lagging_records_count_once(spark, monkeypatch):
+    monkeypatch.setattr(positions, "BLOCK_BITS", 3)
+    rng = random.Random(2)
+    seen = spark.createDataFrame([], positions.SEEN_SCHEMA)
+    known, order = set(), [*range(5, 90)]
+    rng.shuffle(order)
+    for start in range(0, 85, 17):
+        offsets = order[start : start + 17] + rng.sample(sorted(known), min(5, len(known)))
+        batch = spark.createDataFrame([click(o, 1) for o in offsets + offsets[:3]], LOG_SCHEMA)
+        assert sorted(r.kafka_offset for r in positions.unseen(batch, seen).collect()) == sorted(set(offsets) - known)
+        known |= set(offsets)
+        merged = positions.joined_ranges(seen.union(positions.ranges_of(batch))).collect()
+        assert {o for r in merged for o in range(r.first_offset, r.last_offset + 1)} == known
+        seen = spark.createDataFrame(merged, positions.SEEN_SCHEMA)
+    assert [tuple(r) for r in seen.collect()] == [("ad-clicks", 0, 5, 89)]
+
+
+def hourly_report(rows, listed, threshold):
+    """Bans and clean clicks of (arrival hour, user, ad, day, city), hour by hour."""
+    bans, counts, clean = {}, {}, {}
+    for hour in sorted({r[0] for r in rows}):
+        for _, user, ad, day, city in (r for r in rows if r[0] == hour):
+            if user not in listed and user not in bans:
+                counts[user, ad, day] = counts.get((user, ad, day), 0) + 1
+                clean[day, city, ad] = clean.get((day, city, ad), 0) + 1
+        bans |= {user: hour for (user, _, _), n in counts.items() if n >= threshold and user not in bans}
+    return bans, clean
+
+
+def report_records(rows, first_offset):
+    """Broker records of such rows; made up for the test."""
+    out = []
+    for i, (hour, user, ad, day, city) in enumerate(rows):
+        ms = int((T0 + dt.timedelta(days=day)).replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
+        out.append(("ad-clicks", 0, first_offset + i, dt.datetime(1970, 1, 1) + dt.timedelta(hours=hour, minutes=i % 60), f"{ms},1,{city},{user},{ad}"))
+    return out
+
+
+def test_joint_report_equals_brute_force_over_several_batches(spark, scratch):
+    rng = random.Random(11)
+    first = 492_312
+    rows = sorted((first + rng.randrange(12), rng.choice([1, 2, 3, 4]), rng.choice([1, 2]), rng.choice([0, 1]), rng.choice([1, 2])) for _ in range(300))
+    folder, out, shared = f"{scratch}/log", f"{scratch}/out", f"{scratch}/blacklist"
+    for start in range(0, 300, 110):  # micro-batches end within an hour
+        records = report_records(rows[start : start + 110], start)
+        add_file(spark, folder, records + records[:4] + [("ad-clicks", 1, start, T0, "bad")])
+    seed = spark.createDataFrame([(4,)], "user_id bigint")
+    finish(stream_ads.stream_ad_report(source(spark, folder), seed, out, shared, 20, 2, DRAIN_TRIGGER))
+    bans, clean = hourly_report(rows, {4}, 20)
+    assert {r.user_id: r.banned_in_batch for r in stream_ads.banned_users(spark, out, shared).collect()} == bans and bans
+    got = {((r.date - T0.date()).days, r.city_id, r.ad_id): r.click_count for r in stream_ads.city_totals(spark, out).collect()}
+    assert got == clean
+    by_ad = {}
+    for (day, _, ad), n in clean.items():
+        by_ad[day, ad] = by_ad.get((day, ad), 0) + n
+    ranking = [((r.date - T0.date()).days, r.ad_id, r.click_count) for r in stream_ads.published_ranking(spark, out).orderBy("rank").collect()]
+    assert ranking == [(*key, n) for key, n in sorted(by_ad.items(), key=lambda x: (-x[1], x[0]))[:2]]
+    assert stream_ads.report_trend(spark, out).agg(F.sum("click_count")).first()[0] == 6 * sum(clean.values())
+    assert spark.read.parquet(f"{out}/quarantine").count() == 3
+
+
+@pytest.mark.parametrize("number", [2, 4, 6, 8])
+def test_joint_report_stopped_between_writes_is_made_good_by_its_replay(spark, scratch, monkeypatch, number):
+    rows = [(10, 1, 1, 0, 1)] * 3 + [(11, 1, 1, 0, 1)] * 3 + [(12, 1, 1, 0, 1), (12, 2, 1, 0, 1)]
+    folder, out = f"{scratch}/log", f"{scratch}/out"
+    seed = spark.createDataFrame([(4,)], "user_id bigint")
+    run = lambda: finish(stream_ads.stream_ad_report(source(spark, folder), seed, out, threshold=5, trigger=DRAIN_TRIGGER))
+    add_file(spark, folder, report_records(rows[:4], 0))
+    run()
+    add_file(spark, folder, report_records(rows[4:], 4))
+    with monkeypatch.context() as stopping:
+        stop_at_write(stopping, number)
+        with pytest.raises(Exception, match="stopped"):
+            run()
+    assert [r.click_count for r in stream_ads.city_totals(spark, out).collect()] == [4]
+    run()
+    assert [r.click_count for r in stream_ads.city_totals(spark, out).collect()] == [7]
+    assert [r.click_count for r in stream_ads.published_ranking(spark, out).collect()] == [7]
+    assert [tuple(r) for r in stream_ads.banned_users(spark, out).collect()] == [(1, 11)]
+
+
+def test_bans_of_one_job_hold_in_the_others(spark, data_root, scratch):
+    from clickflow.plans import batch, streams
+
+    tables, shared = f"{data_root}/sf0.001", f"{scratch}/blacklist"
+    everyone = batch.drop_blacklisted(spark, tables, shared)
+    streams.stream_ad_report_job(spark, tables, threshold=2, blacklist_dir=shared)
+    banned = {r.user_id for r in stream_ads.banned_users(spark, scratch, shared).collect()}
+    assert banned and {r.user_id for r in everyone.collect()} & banned
+    left = {r.user_id for r in batch.drop_blacklisted(spark, tables, shared).collect()}
+    assert left and not left & banned
+    more = {r.user_id for r in batch.detect_abusers(spark, tables, 1, shared).collect()}
+    assert left <= more and batch.city_ad_clicks(spark, tables, shared).count() == 0
+    assert streams.stream_city_ad_clicks(spark, tables, blacklist_dir=shared).count() == 0
