@@ -116,7 +116,7 @@ def shard_quotas(blocks: DataFrame, levels: int) -> DataFrame:
         tree = tree.select(F.inline(halves("node", "quotas")))
         if level % 8 == 7:
             tree = written(tree.repartition("node"), "shard-quotas")
-    leaves = tree.select(F.col("node").alias("shard"), F.inline("quotas")).where("count > 0")
+    leaves = tree.select(F.col("node").alias("shard"), F.inline("quotas")).where("count > 0").repartition("shard")
     return leaves.select("shard", "group", F.explode(F.expr("sequence(first, first + count - 1)")).alias("rank"))
 
 
@@ -153,7 +153,8 @@ def mix_documents(docs: DataFrame, weights: DataFrame | tuple[int, ...] = (1, 2,
     blocks = pieces.select("source_number", "block").distinct().withColumn("group", F.col("source_number") % GROUPS).withColumn("draw", F.xxhash64("source_number", "block", F.lit(1)))
     ranked = written(running_totals(blocks, ["group"], ["draw", "source_number", "block"], {"rank": F.lit(1)}), "block-ranks")
     levels = max(0, math.ceil(math.log2(max(1, ranked.count() * BLOCK_WORDS / SHARD_WORDS))))
-    dealt = ranked.join(shard_quotas(ranked, levels), ["group", "rank"]).select("source_number", "block", "shard")
+    quotas = shard_quotas(ranked, levels).hint("merge")  # as many rows as blocks, which Spark cannot foresee
+    dealt = ranked.join(quotas, ["group", "rank"]).select("source_number", "block", "shard")
     inside = Window.partitionBy("shard").orderBy(F.xxhash64("source_number", "number", "copy", "start"), "source_number", "number", "copy", "start")
     mix = pieces.join(dealt, ["source_number", "block"]).withColumn("place", F.row_number().over(inside) - 1)
     return ordered.drop("draw", "at", "taken_size"), written(mix.select("shard", "place", "source_number", "number", "doc_id", "start", "words"), "mix")
