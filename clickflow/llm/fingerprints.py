@@ -1,8 +1,8 @@
 """Document fingerprints from terms of medium rarity.
 
 Very common terms say little about a document and very rare ones are often typing errors, so
-only terms within a band of document frequency count: the lexicon. A large group of near
-copies counts as about one document where terms are judged too common, so its words stay. A fingerprint consists of
+only terms within a band of document frequency count: the lexicon. Near copies count as about
+one document where terms are judged too common, so their words stay. A fingerprint consists of
 one hash for each of several random parts of the lexicon, over the document's distinct terms
 in that part. Two documents are as alike as the share of these hashes that agree. Everything
 here is made of DataFrame functions.
@@ -15,21 +15,15 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickflow.llm.tables import written
+from clickflow.llm.tables import one_row_each, written
 
 #: Random parts of the lexicon: `PARTS_EACH` for each share of it that a part holds. Small parts suit long documents.
 PART_SHARES = (32, 128, 512)
 PARTS_EACH = 16
-#: Terms count that occur in at least one of so many documents, and in at most a tenth of all. As
+#: Terms count that occur in at least one of so many documents, and in kinds of documents that are at most a tenth of all. As
 #: a document has a few hundred distinct terms, the lexicon holds a few hundred thousand at most.
 RAREST = 1000
 COMMONEST = 10
-#: A text is known by so many of its smallest hashes of three words in a row. Texts that share two neighbouring
-#: ones are taken for near copies if they are more than one in `LARGE_GROUP` documents.
-SMALLEST = 8
-LARGE_GROUP = 100
-#: What a document without near copies weighs. Whole numbers give the same sum in any order.
-FULL_WEIGHT = 1 << 20
 #: Documents lie in blocks of so many consecutive ids (as a power of two) while the next document is looked up.
 BLOCK_BITS = 10
 
@@ -50,34 +44,28 @@ def neighbours(values: Column, width: int) -> Column:
     return once(values, lambda x: F.transform(starts(x), lambda i: F.xxhash64(*(F.get(x, i + k) for k in range(width)))))
 
 
-def copy_marks(text: Column) -> Column:
-    """A few hashes of a text. Near copies have some of them in common, and other texts hardly ever, even with a line in common."""
-    triples = neighbours(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), 3)
-    return neighbours(F.slice(F.sort_array(F.array_distinct(triples)), 1, SMALLEST), 2)
-
-
-def weight(docs: DataFrame, total: int) -> Column:
-    """`FULL_WEIGHT` for a document, shared out among the near copies in a large group."""
-    marks = docs.select(F.explode(copy_marks(F.col("text"))).alias("mark")).groupBy("mark").count()
-    large = marks.where(F.col("count") > max(1, total // LARGE_GROUP)).collect()  # under SMALLEST * LARGE_GROUP rows, or a tiny table
-    if not large:
-        return F.lit(FULL_WEIGHT)
-    sizes = F.map_from_arrays(F.lit([r["mark"] for r in large]), F.lit([r["count"] for r in large]))
-    copies = F.array_max(F.transform(copy_marks(F.col("text")), lambda mark: F.try_element_at(sizes, mark)))
-    return F.floor(F.lit(FULL_WEIGHT) / F.coalesce(copies, F.lit(1)))
+def kind(text: Column) -> Column:
+    """The smallest hash of three words in a row. Near copies mostly have the same, and other texts hardly ever, even with a line in common."""
+    return F.array_min(neighbours(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), 3))
 
 
 def medium_terms(docs: DataFrame) -> DataFrame:
     """The lexicon: `term`, and a row for each `part` of the lexicon that holds it, with the term's `hash`.
 
-    The empty term, which every text has, is in part -1 alone.
+    How common a term is depends on the kinds of documents that hold it, so copies add little,
+    however many there are. The empty term, which every text has, is in part -1 alone.
     """
     total = docs.count()
-    weighed = once(weight(docs, total), lambda own: F.transform(terms(F.col("text")), lambda term: F.struct(term.alias("term"), own.alias("weight"))))
-    counted = docs.select(F.inline(weighed)).where("term <> ''").groupBy("term").agg(F.count("*").alias("count"), F.sum("weight").alias("weight"))
-    band = counted.where((F.col("count") >= max(2, total // RAREST)) & (F.col("weight") <= max(2, total // COMMONEST) * FULL_WEIGHT))
+    most = max(2, total // COMMONEST)
+    counted = docs.select(F.explode(terms(F.col("text"))).alias("term")).where("term <> ''").groupBy("term").count()
+    counted = written(counted.where(F.col("count") >= max(2, total // RAREST)), "term-counts")
+    frequent = F.broadcast(counted.where(F.col("count") > most).select("term"))  # bounded, see RAREST
+    held = docs.select(kind(F.col("text")).alias("kind"), terms(F.col("text")).alias("terms")).select("kind", F.explode("terms").alias("term")).join(frequent, "term")
+    common = held.groupBy("term").agg(F.approx_count_distinct("kind").alias("kinds")).where(F.col("kinds") > most)
+    band = counted.join(common, "term", "left_anti")
     parts = F.array(*(F.when(F.pmod(F.xxhash64("term", F.lit(i)), F.lit(share)) == 0, F.lit(i)) for i, share in enumerate(s for s in PART_SHARES for _ in range(PARTS_EACH))))
-    return band.select("term", F.explode(F.array_compact(parts)).alias("part"), F.xxhash64("term").alias("hash")).union(docs.sparkSession.range(1).select(F.lit(""), F.lit(-1), F.lit(0).cast("long")))
+    lexicon = band.select("term", F.explode(F.array_compact(parts)).alias("part"), F.xxhash64("term").alias("hash"))
+    return written(lexicon.union(docs.sparkSession.range(1).select(F.lit(""), F.lit(-1), F.lit(0).cast("long"))), "lexicon")
 
 
 def following_blocks(blocks: DataFrame) -> DataFrame:
@@ -143,8 +131,10 @@ def compare_edited(docs: DataFrame) -> DataFrame:
     Returns one row per document: code points, a digest of the edited text, both fingerprints,
     and how alike the document's is to the edited text's and to the next document's. A text
     without terms of the lexicon has the hash of its whole text as its only part, so equal
-    texts always have equal fingerprints. A null text counts as empty.
+    texts always have equal fingerprints. A null text counts as empty. Rows that repeat an id count
+    as one, see `one_row_each`; those without an id are left out.
     """
+    docs = one_row_each(docs.where("doc_id is not null").select("doc_id", "text"))
     lexicon = medium_terms(docs)
     half = F.expr("length(text) div 2")
     edited = F.concat(F.expr("left(text, length(text) - length(text) div 2)"), F.substring(F.col("next.text"), F.lit(1), half))

@@ -18,7 +18,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickflow.llm.tables import written
+from clickflow.llm.tables import one_row_each, written
 from clickflow.llm.words import Words, find_words, places, sequence_hashes, text_slices
 
 ANCHOR_WORDS = 6
@@ -86,39 +86,39 @@ def suspect_windows(least: int):
     return find
 
 
+def kept_text(data: np.ndarray, words: Words, kept: np.ndarray) -> bytes:
+    """The text without the words that are not `kept`, each with the white space after it; all else stays as it is."""
+    keep = np.ones(len(data), dtype=bool)
+    at = np.flatnonzero(~kept)
+    nexts = np.append(words.begin[1:], len(data))
+    keep[places(words.begin[at], nexts[at] - words.begin[at])] = False
+    return data[keep].tobytes()
+
+
 def without_windows(least: int):
-    """The words of each document that lie in none of the windows at `starts`."""
+    """What is left of each document without the words in any of the windows at `starts`."""
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpacker = zstandard.ZstdDecompressor()
         for batch in batches:
             removed, texts, digests = [], [], []
             for packed, starts in zip(batch.column(1).to_pylist(), batch.column(2), strict=True):
-                words = unpacker.decompress(packed).split()
-                edges = np.zeros(len(words) + 1, dtype=np.int64)
+                data = np.frombuffer(unpacker.decompress(packed), dtype=np.uint8)
+                words = find_words(data, np.array([0, len(data)]))
+                edges = np.zeros(len(words.begin) + 1, dtype=np.int64)
                 at = starts.values.to_numpy()
                 np.add.at(edges, at, 1)
                 np.add.at(edges, at + least, -1)
                 kept = np.cumsum(edges[:-1]) == 0
-                text = b" ".join([words[i] for i in np.flatnonzero(kept).tolist()])
-                removed.append(len(words) - int(kept.sum()))
+                text = kept_text(data, words, kept)
+                removed.append(len(kept) - int(kept.sum()))
                 texts.append(text.decode())
-                digests.append(hashlib.sha256(text).hexdigest())
+                digests.append(hashlib.sha256(b" ".join(text.split())).hexdigest())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(removed, pa.int64()), pa.array(texts, pa.string()), pa.array(digests, pa.string())], ["doc_id", "n_removed", "kept_text", "kept_sha256"])
 
     return remove
 
 
-def one_row_each(docs: DataFrame) -> DataFrame:
-    """The documents with one row for each `doc_id`: of several, the one with the greatest text. Rows without an id all stay."""
-    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    if repeated.isEmpty():
-        return docs
-    row = F.struct("text", *(c for c in docs.columns if c != "text"))
-    single = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.max(row).alias("row")).select("row.*")
-    return docs.join(repeated, "doc_id", "left_anti").unionByName(single)
-
-
 def repeated_passages(docs: DataFrame, least: int = 20) -> tuple[DataFrame, DataFrame]:
     """What to remove from `docs` (`doc_id`, `text`). Rows that repeat a `doc_id` count as one, see `one_row_each`.
 
@@ -127,8 +127,8 @@ def repeated_passages(docs: DataFrame, least: int = 20) -> tuple[DataFrame, Data
     same one. Windows are judged on the input.
 
     Returns two tables: all documents with `n_words` and `words_sha256`, a digest of their words
-    joined by one space; and the documents that lose words, with `n_removed`, `kept_text` and
-    `kept_sha256`. A null text has no words. Documents without an id only appear in the first.
+    joined by one space; and the documents that lose words, with `n_removed`, `kept_text`, in which
+    all other words keep the white space between them, and `kept_sha256`. A null text has no words. Documents without an id only appear in the first.
     """
     own = one_row_each(docs.select(F.col("doc_id").cast("long"), "text"))
     summary = written(own.mapInArrow(anchors_of(least), "doc_id long, n_words long, words_sha256 string, anchors array<long>"), "passage-anchors")
