@@ -29,7 +29,7 @@ class Compressor:
 
     def __init__(self, good: bytes, bad: bytes):
         self.sides = [
-            zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(d), write_content_size=False, write_checksum=False, write_dict_id=False) for d in (good, bad)
+            zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(d) if d else None, write_content_size=False, write_checksum=False, write_dict_id=False) for d in (good, bad)
         ]
 
     def features(self, text: str | None) -> tuple[float, float, float]:
@@ -63,6 +63,8 @@ class QualityModel:
 def logistic_weights(columns: np.ndarray, target: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Weights of a logistic model with a slight pull to zero, by Newton's method; each row counts as `counts` rows."""
     weights = np.zeros(columns.shape[1])
+    if not len(columns):
+        return weights
     counts = counts / counts.mean()
     for _ in range(50):
         guess = 1 / (1 + np.exp(-np.clip(columns @ weights, -30, 30)))
@@ -75,43 +77,46 @@ def logistic_weights(columns: np.ndarray, target: np.ndarray, counts: np.ndarray
     return weights
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, per_label: int = 3000) -> QualityModel | None:
+def dictionary(texts: list[str]) -> bytes:
+    """A zstandard dictionary of what the texts have in common. Where they are too few to find that out, it is their text itself."""
+    blocks = [raw[i : i + BLOCK_BYTES] for raw in map(str.encode, texts) for i in range(0, len(raw), BLOCK_BYTES)]
+    try:
+        return zstandard.train_dictionary(min(DICTIONARY_BYTES, max(1024, sum(map(len, blocks)) // 8)), blocks).as_bytes()
+    except (zstandard.ZstdError, ValueError):
+        whole = b"".join(blocks)[:DICTIONARY_BYTES]
+        return whole if len(whole) >= 8 else b""
+
+
+def fit_quality(docs: DataFrame, labels: DataFrame, per_label: int = 3000) -> QualityModel:
     """Learn from `labels` (`doc_id`, `quality` 0 or 1), on at most `per_label` texts of each label.
 
     Two thirds of them build the dictionaries, the rest calibrate the score, weighted by how
-    frequent each label is. Returns None when a label has fewer than 20 texts.
+    frequent each label is. Few labels give a weak model whose scores stay near the more frequent
+    label, and no labels one that gives 0.5 to every text.
     """
     labels = labels.where(F.col("quality").isin(0, 1))
     frequent = {row["quality"]: row["count"] for row in labels.groupBy("quality").count().collect()}
     texts: dict[int, list[str]] = {0: [], 1: []}
     for row in labelled_sample(docs, labels, "quality", per_label):
         texts[row["quality"]].append(row["text"])
-    if min(map(len, texts.values())) < 20:
-        return None
-    dictionaries, features, target, counts = {}, [], [], []
-    for label, own in texts.items():
-        raw = [text.encode() for text in own[: len(own) * 2 // 3]]
-        blocks = [t[i : i + BLOCK_BYTES] for t in raw for i in range(0, len(t), BLOCK_BYTES)]
-        size = min(DICTIONARY_BYTES, max(1024, sum(map(len, blocks)) // 8))
-        dictionaries[label] = zstandard.train_dictionary(size, blocks).as_bytes()
+    dictionaries = {label: dictionary(own[: len(own) * 2 // 3]) for label, own in texts.items()}
     compressor = Compressor(dictionaries[1], dictionaries[0])
+    features, target, counts = [], [], []
     for label, own in texts.items():
         rest = own[len(own) * 2 // 3 :]
         features += [compressor.features(text) for text in rest]
         target += [label] * len(rest)
-        counts += [frequent[label] / len(rest)] * len(rest)
-    weights = logistic_weights(expanded(np.array(features)), np.array(target, dtype=float), np.array(counts))
+        counts += [frequent.get(label, 0) / max(1, len(rest))] * len(rest)
+    weights = logistic_weights(expanded(np.array(features).reshape(-1, 3)), np.array(target, dtype=float), np.array(counts))
     return QualityModel(dictionaries[1], dictionaries[0], weights)
 
 
-def score_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:
+def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """`doc_id` and `score`, from 0 to 1: how likely the text is good. Only the text counts.
 
-    A null text scores like an empty one, a low-information text near the model's prior.
-    Without a model every text scores 0.5.
+    A null text scores like an empty one, a low-information text near the model's prior. Rows
+    that repeat an id are scored one by one.
     """
-    if model is None:
-        return docs.select("doc_id", F.lit(0.5).alias("score"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
