@@ -2,7 +2,8 @@
 
 Each stage takes the documents that the one before it kept, and its result is written as
 Parquet and read again before the next stage starts. All stages but the last return the
-columns of `documents`.
+columns of `documents`, whatever further columns there are. Stages decide by `doc_id`: rows that
+share one go together, and a document without one is never dropped before packing.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.llm import jaccard, language, packing, quality, queries, substrings
-from clickflow.llm.tables import written
+from clickflow.llm.tables import one_row_each, written
 
 #: Documents go when their language, or that they are good, is less likely than this.
 LEAST_LANGUAGE = 0.5
@@ -38,11 +39,20 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def no_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove passages of 20 words or more that occurred in an earlier document; texts without any stay as they are. Repeated rows of a document become one."""
-    docs = substrings.one_row_each(docs)
+    """Remove passages of 20 words or more that occurred in an earlier document.
+
+    All other text stays as it is. Documents that consist of such passages alone go. Repeated rows
+    of a document become one.
+    """
+    docs = one_row_each(docs)
     _, changed = substrings.repeated_passages(docs)
-    both = docs.join(changed.select("doc_id", "kept_text"), "doc_id", "left").withColumn("text", F.coalesce("kept_text", "text"))
-    return both.withColumn("n_chars", F.when(F.col("kept_text").isNull(), F.col("n_chars")).otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    # Rows travel whole, so no column can clash with those of the operator.
+    rows = docs.select(F.col("doc_id").alias("key"), F.struct(*docs.columns).alias("row"))
+    both = rows.join(changed.select(F.col("doc_id").alias("key"), F.col("kept_text").alias("left")), "key", "left").where("left is null or left <> ''")
+    row = F.col("row").withField("text", F.coalesce("left", "row.text"))
+    if "n_chars" in docs.columns:
+        row = row.withField("n_chars", F.when(F.col("left").isNull(), F.col("row.n_chars")).otherwise(F.length("left")).cast(docs.schema["n_chars"].dataType))
+    return both.select(row.alias("row")).select("row.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
