@@ -69,25 +69,25 @@ def group_distinct_concat(cities: DataFrame) -> DataFrame:
     )
 
 
-def area_product_clicks(labeled: DataFrame) -> DataFrame:
-    """Clicks per area and product with the distinct city labels they came from.
+def area_product_clicks(labeled: DataFrame, by: tuple[str, ...] = ("area",)) -> DataFrame:
+    """Clicks per area (or ``by`` day and area) and product with the distinct city labels they came from.
 
     Clicks are counted per city first, so labels are only collected over that small table.
     """
-    per_city = labeled.groupBy("area", "click_product_id", "city_info").agg(F.count(F.lit(1)).alias("clicks"))
-    return per_city.groupBy("area", "click_product_id").agg(
+    per_city = labeled.groupBy(*by, "click_product_id", "city_info").agg(F.count(F.lit(1)).alias("clicks"))
+    return per_city.groupBy(*by, "click_product_id").agg(
         F.sum("clicks").alias("click_count"),
         distinct_concat("city_info").alias("city_infos"),
     )
 
 
-def join_products(counts: DataFrame, products: DataFrame) -> DataFrame:
+def join_products(counts: DataFrame, products: DataFrame, by: tuple[str, ...] = ("area",)) -> DataFrame:
     """Attach product name and raw details; unknown products drop out."""
     details = products.select(
         F.col("product_id").alias("click_product_id"), "product_name", "extend_info"
     )
     return counts.join(details, "click_product_id", "inner").select(
-        "area", "click_product_id", "click_count", "city_infos", "product_name", "extend_info"
+        *by, "click_product_id", "click_count", "city_infos", "product_name", "extend_info"
     )
 
 
@@ -103,18 +103,18 @@ def area_tiers(cities: DataFrame) -> DataFrame:
     return cities.select("city_id", "area", area_tier(F.col("area")).alias("area_level"))
 
 
-def top_products_by_area(joined: DataFrame, n: int = 3) -> DataFrame:
+def top_products_by_area(joined: DataFrame, n: int = 3, by: tuple[str, ...] = ("area",)) -> DataFrame:
     """The ``n`` most-clicked products per area, ties to the smaller product id.
 
     The per-area limit is planned as a group limit ahead of the window, so each
     area keeps at most ``n`` rows per partition before ranking.
     """
-    order = Window.partitionBy("area").orderBy(F.desc("click_count"), F.asc("click_product_id"))
+    order = Window.partitionBy(*by).orderBy(F.desc("click_count"), F.asc("click_product_id"))
     return (
         joined.withColumn("rank", F.row_number().over(order).cast("int"))
         .where(F.col("rank") <= n)
         .select(
-            "area",
+            *by,
             area_tier(F.col("area")).alias("area_level"),
             "rank",
             "click_product_id",
@@ -126,7 +126,7 @@ def top_products_by_area(joined: DataFrame, n: int = 3) -> DataFrame:
     )
 
 
-def area_product_report(actions: DataFrame, cities: DataFrame, products: DataFrame, n: int = 3) -> DataFrame:
-    """Valid clicks -> cities -> labels -> per area and product -> products -> top n."""
+def area_product_report(actions: DataFrame, cities: DataFrame, products: DataFrame, n: int = 3, by: tuple[str, ...] = ("area",)) -> DataFrame:
+    """Valid clicks -> cities -> labels -> per area and product -> products -> top n; ``by`` may add the day to the area."""
     labeled = label_cities(join_cities(valid_product_clicks(actions), cities))
-    return top_products_by_area(join_products(area_product_clicks(labeled), products), n)
+    return top_products_by_area(join_products(area_product_clicks(labeled, by), products, by), n, by)

@@ -306,15 +306,17 @@ def sample_actions(actions: DataFrame, fraction: float = 0.1, with_replacement:
 def row_draw(df: DataFrame, seed: int):
     """A random number in [0, 1) for each row.
 
-    In a table read from files it depends on the row's file and place in it, so
-    it stays the same however the files are split among tasks. Other rows have
+    In a table read from files it depends on the row's file, with the folders of its
+    partition, and place in it, so it stays the same however the files are split among
+    tasks and wherever the table lies. Other rows have
     no place of their own; their numbers follow their order in each partition.
     """
     try:
-        df.select("_metadata.file_name", "_metadata.row_index")
+        df.select("_metadata.file_path", "_metadata.row_index")
     except AnalysisException:
         return F.rand(seed)
-    place = F.xxhash64(F.col("_metadata.file_name"), F.col("_metadata.row_index"), F.lit(seed))
+    file = F.regexp_extract(F.col("_metadata.file_path"), r"((?:[^/]+=[^/]*/)*[^/]+)$", 1)
+    place = F.xxhash64(file, F.col("_metadata.row_index"), F.lit(seed))
     return F.pmod(place, F.lit(1 << 53)) / float(1 << 53)
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.operators import ads, categories, numbers, prepare, products, relations, sessions, text
+from clickflow.operators import ads, categories, journeys, numbers, prepare, products, relations, sessions, text
 from clickflow.runtime import new_work_dir, use_utc
 from clickflow.functions.times import strict_date
 from clickflow.sinks.tables import replace_range
@@ -419,3 +419,36 @@ def bought_together_job(spark: SparkSession, tables_dir: str, n: int = 5) -> Dat
 def friend_suggestions_job(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` people whom most of a user's listed friends list, but the user does not."""
     return relations.friend_suggestions(read_table(spark, tables_dir, "friend_lines"), n)
+
+
+# --- what visitors do one after another ---------------------------------------------
+
+
+def ad_payment_attribution_job(spark: SparkSession, tables_dir: str, hours: int = 24, blacklist_dir: str | None = None) -> DataFrame:
+    """Which ads lead to payments: each goes to the paying user's latest ad click within ``hours`` before it."""
+    return journeys.credited_payments(_clean_clicks(spark, tables_dir, blacklist_dir), _actions(spark, tables_dir), hours)
+
+
+def ad_reach_job(spark: SparkSession, tables_dir: str, days: int = 7, blacklist_dir: str | None = None) -> DataFrame:
+    """How many users each ad reached on a day, over the ``days`` days up to it, and for the first time."""
+    return journeys.ad_reach(_clean_clicks(spark, tables_dir, blacklist_dir), days)
+
+
+def purchase_funnel_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """In how many sessions visitors clicked a category, then ordered it, then paid for it."""
+    return journeys.purchase_funnel(_actions(spark, tables_dir))
+
+
+def search_outcome_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What searches for each keyword led to before the visitor's next search."""
+    return journeys.search_outcomes(_actions(spark, tables_dir))
+
+
+def user_retention_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What share of the users who first came on a day came back on each later one."""
+    return journeys.user_retention(_actions(spark, tables_dir))
+
+
+def category_click_samples(spark: SparkSession, tables_dir: str, k: int = 100, seed: int = 17) -> DataFrame:
+    """``k`` random click actions from every category."""
+    return categories.category_click_samples(_actions(spark, tables_dir), k, seed)
