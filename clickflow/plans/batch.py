@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.operators import ads, categories, journeys, numbers, prepare, products, relations, sessions, text
+from clickflow.operators import ads, categories, influence, journeys, numbers, prepare, products, recommendations, relations, sessions, text
 from clickflow.runtime import new_work_dir, use_utc
 from clickflow.functions.times import strict_date
 from clickflow.sinks.tables import replace_range
@@ -421,6 +421,16 @@ def friend_suggestions_job(spark: SparkSession, tables_dir: str, n: int = 10) ->
     return relations.friend_suggestions(read_table(spark, tables_dir, "friend_lines"), n)
 
 
+def influential_users_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Everybody's influence by who lists them as a friend; people with influence pass on more."""
+    return influence.influence(read_table(spark, tables_dir, "friend_lines"))
+
+
+def product_recommendations_job(spark: SparkSession, tables_dir: str, until: str = "2026-03-24", n: int = 10) -> DataFrame:
+    """``n`` products that each user has not paid for yet, learned from all actions before ``until``."""
+    return recommendations.recommend_products(_actions(spark, tables_dir), until, n)
+
+
 # --- what visitors do one after another ---------------------------------------------
 
 
