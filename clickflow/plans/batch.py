@@ -257,10 +257,11 @@ def parse_ad_clicks(spark: SparkSession, tables_dir: str, quarantine_path: str |
     """Typed clicks of the distinct ad-log records.
 
     Records that do not parse are written unchanged, with a reason, to
-    ``quarantine_path`` (a new folder under the shared work folder by default).
+    ``quarantine_path`` (a new folder under the shared work folder by default),
+    which must not exist yet, so nothing that lies there is lost.
     """
     quarantine_path = quarantine_path or new_work_dir(spark, "ad_click_quarantine")
-    rejected_ad_clicks(spark, tables_dir).write.mode("overwrite").parquet(quarantine_path)
+    rejected_ad_clicks(spark, tables_dir).write.parquet(quarantine_path)
     return ads.parse_ad_clicks(_ad_records(spark, tables_dir))
 
 
