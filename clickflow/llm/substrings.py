@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.llm.tables import one_row_each, written
@@ -70,7 +70,7 @@ def packed_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def suspect_windows(least: int):
-    """Hash and first word of every window whose anchor is among the document's `repeated` anchors."""
+    """Hash and first word of every window whose anchor is among the document's `repeated` anchors, and whether the document had it `before`."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpacker = zstandard.ZstdDecompressor()
@@ -81,11 +81,25 @@ def suspect_windows(least: int):
                 anchors, _, firsts = window_anchors(words, least)
                 found = np.isin(anchors, repeated.values.to_numpy().view(np.uint64))
                 hashes = sequence_hashes(words, least)[0][found].view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(hashes), doc_id)), pa.array(firsts[found].astype(np.int32)), pa.array(hashes)], ["doc_id", "start", "window"])
+                before = np.ones(len(hashes), dtype=bool)
+                before[np.unique(hashes, return_index=True)[1]] = False
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(hashes), doc_id)), pa.array(firsts[found].astype(np.int32)), pa.array(hashes), pa.array(before)], ["doc_id", "start", "window", "before"])
 
     return find
 
 
+def later_windows(windows: DataFrame) -> DataFrame:
+    """`doc_id` and `start` of every window that also starts earlier.
+
+    A passage that very many documents share is one key. Only its smallest and greatest id are
+    gathered. They are written first, as Spark only splits a skewed join between plain tables.
+    """
+    once = windows.where("not before")
+    shared = once.groupBy("window").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id < last_id")
+    elsewhere = once.join(written(shared, "shared-windows"), "window").where("doc_id > first_id")
+    return elsewhere.select("doc_id", "start").union(windows.where("before").select("doc_id", "start"))
+
+
 def kept_text(data: np.ndarray, words: Words, kept: np.ndarray) -> bytes:
     """The text without the words that are not `kept`, each with the white space after it; all else stays as it is."""
     keep = np.ones(len(data), dtype=bool)
@@ -133,12 +147,11 @@ def repeated_passages(docs: DataFrame, least: int = 20) -> tuple[DataFrame, Data
     own = one_row_each(docs.select(F.col("doc_id").cast("long"), "text"))
     summary = written(own.mapInArrow(anchors_of(least), "doc_id long, n_words long, words_sha256 string, anchors array<long>"), "passage-anchors")
     anchors = summary.where("doc_id is not null").select("doc_id", F.explode("anchors").alias("anchor"))
-    repeated = anchors.groupBy("anchor").count().where("count > 1").select("anchor")
+    repeated = written(anchors.groupBy("anchor").count().where("count > 1").select("anchor"), "repeated-anchors")
     by_document = anchors.join(repeated, "anchor", "left_semi").groupBy("doc_id").agg(F.collect_set("anchor").alias("repeated"))
     packed = own.mapInArrow(packed_texts, "doc_id long, packed binary")
     suspects = written(packed.join(by_document, "doc_id"), "repeating-documents")
-    windows = suspects.select("doc_id", "packed", "repeated").mapInArrow(suspect_windows(least), "doc_id long, start int, window long")
-    place = F.row_number().over(Window.partitionBy("window").orderBy("doc_id", "start"))
-    later = windows.withColumn("place", place).where("place > 1").groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
+    windows = written(suspects.select("doc_id", "packed", "repeated").mapInArrow(suspect_windows(least), "doc_id long, start int, window long, before boolean"), "suspect-windows")
+    later = later_windows(windows).groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
     changed = suspects.select("doc_id", "packed").join(later, "doc_id").select("doc_id", "packed", "starts")
     return summary.drop("anchors"), changed.mapInArrow(without_windows(least), "doc_id long, n_removed long, kept_text string, kept_sha256 string")
