@@ -318,7 +318,8 @@ def round_trip_digests(docs: DataFrame, ranks: str) -> DataFrame:
     """Per document: number of tokens, and digests of its decimal ids and of the bytes they decode to.
 
     Encoding and decoding happen in one pass, so ids never travel between processes. A null
-    text counts as empty: no tokens, and the digests of nothing.
+    text counts as empty: no tokens, and the digests of nothing. Rows that repeat an id, or have
+    none, are encoded one by one.
     """
     file = shared_file(docs, ranks)
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.llm.components import connected
-from clickflow.llm.tables import written
+from clickflow.llm.tables import one_row_each, written
 from clickflow.llm.words import find_words, mixed, sequence_hashes, text_slices, whole_hashes
 
 SHINGLE_WORDS = 5
@@ -108,17 +108,19 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
 
     Two documents are similar when they share `percent` of the distinct shingles that either
     has. Documents whose text is null, empty or without words are similar to none. Documents
-    with equal texts form one group.
+    with equal texts form one group. Rows that repeat an id count as one, see `one_row_each`;
+    those without an id are told the group that their text belongs to.
     """
+    docs = one_row_each(docs.select(F.col("doc_id").cast("long"), "text"))
     close = F.col("shared") * 100 >= F.col("either") * percent
-    signed = written(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(signatures, "doc_id long, n_shingles long, set_hash long, regions array<long>"), "signatures")
+    signed = written(docs.mapInArrow(signatures, "doc_id long, n_shingles long, set_hash long, regions array<long>"), "signatures")
     same_set = ["n_shingles", "set_hash"]
     firsts = signed.where("n_shingles > 0").groupBy(*same_set).agg(F.min("doc_id").alias("first_id"))
     placed = signed.join(firsts.withColumnRenamed("first_id", "doc_id"), [*same_set, "doc_id"], "left_semi").select("doc_id", "n_shingles", F.explode("regions").alias("region"))
     pivots = placed.groupBy("region").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("members")).where("members > 1").drop("members")
     regions = written(placed.join(pivots, "region"), "regions")
     involved = regions.select("doc_id").union(regions.select("pivot")).distinct()
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(involved, "doc_id", "left_semi")
+    texts = docs.join(involved, "doc_id", "left_semi")
     sets = written(texts.mapInArrow(shingle_sets, "doc_id long, shingles array<long>, sketch array<long>"), "shingle-sets")
     to_pivot = written(compared(regions.where("doc_id <> pivot").select(F.col("doc_id").alias("a"), F.col("pivot").alias("b")).distinct(), sets), "pivot-distances")
     groups = written(connected(to_pivot.where(close).select("a", "b")), "groups")

@@ -151,7 +151,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, least: float = 0.5
     empty or without letters has the language 'und' and is not accepted. Nor is one whose letter
     sequences are far less likely than those of labelled texts: it has the language 'other', with
     probability 0, whatever it declares. Missing declarations,
-    hosts and suffixes count as values of their own.
+    hosts and suffixes count as values of their own. Rows that repeat an id are told one by one, and
+    where two languages are equally likely, the first by name is taken.
     """
     names = model.languages
     if not names:

@@ -202,7 +202,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048) -> DataFrame:
     """One row per piece of a document with its place in a sequence of at most `capacity` tokens.
 
-    A null or empty text is its end id alone. Equal documents are packed one by one. An empty
-    table gives no rows.
+    A null or empty text is its end id alone. Equal documents are packed one by one, also
+    under the same id or without one. An empty table gives no rows.
     """
     return pack_pieces(written(token_pieces(docs, tokenizer, capacity), "token-pieces"), capacity)

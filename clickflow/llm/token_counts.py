@@ -160,7 +160,8 @@ def token_counts(docs: DataFrame, tokenizer: str, limit: int = 512) -> DataFrame
     """Per document: bytes, tokens, whether the tokens exceed `limit`, and `fitting_bytes`, the length of its longest beginning within `limit`.
 
     Counts are those of the tokenizer file without added begin or end tokens; a special token
-    written out in a text counts as that token. A null or empty text has no bytes and no tokens.
+    written out in a text counts as that token. A null or empty text has no bytes and no tokens. Rows that repeat an id,
+    or have none, are counted one by one.
     """
     file = shared_file(docs, tokenizer)
 
