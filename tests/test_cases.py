@@ -452,3 +452,47 @@ def test_running_sum_needs_several_levels_for_sparse_numbers(spark):
         total += number or 0
         want[seq] = total
     assert got == want
+
+
+def test_payment_lists_count_every_mention(spark):
+    df = actions_df(spark, [action(pays="5,5,6"), action(pays="6,"), action(pays=""), action(orders="7", pays=None)])
+    assert sorted(map(tuple, categories.category_payments(df).collect())) == [(5, 2), (6, 2)]
+
+
+def test_clicks_need_a_known_city_and_counts_a_known_product(spark):
+    clicks = spark.createDataFrame([(dt.date(2026, 3, 1), c, 10) for c in (1, 1, 2, None, 9)], "date date, city_id long, click_product_id long")
+    cities = spark.createDataFrame([(1, "a", "x"), (2, None, None)], "city_id long, city_name string, area string")
+    joined = sorted((r.city_id, r.city_name, r.area) for r in products.join_cities(clicks, cities).where("city_id = 1").collect())
+    assert joined == [(1, "a", "x")] * 2
+    assert products.join_cities(clicks, cities).count() == 3
+    counts = spark.createDataFrame([("x", 10, 3, "1:a"), ("x", 11, 2, "1:a"), (None, 10, 1, "")], "area string, click_product_id long, click_count long, city_infos string")
+    goods = spark.createDataFrame([(10, None, None), (12, "p", "{}")], "product_id long, product_name string, extend_info string")
+    assert {tuple(r) for r in products.join_products(counts, goods).collect()} == {("x", 10, 3, "1:a", None, None), (None, 10, 1, "", None, None)}
+
+
+def test_province_totals_add_up_cities_of_one_day_and_ad(spark):
+    day = dt.date(2026, 3, 1)
+    cities = [(day, 1, 10, 5, 2), (day, 1, 11, 5, 3), (day, 1, 10, 6, 1), (day, 2, 10, 5, 4), (dt.date(2026, 3, 2), 1, 10, 5, 7)]
+    totals = ads.province_ad_clicks(spark.createDataFrame(cities, "date date, province_id long, city_id long, ad_id long, click_count long"))
+    assert sorted((r.date.day, r.province_id, r.ad_id, r.click_count) for r in totals.collect()) == [(1, 1, 5, 5), (1, 1, 6, 1), (1, 2, 5, 4), (2, 1, 5, 7)]
+
+
+def test_time_keys_of_a_click(spark):
+    click = spark.createDataFrame([(0, 1)], "kafka_partition int, kafka_offset long").withColumn("ts", F.timestamp_millis(F.lit(1772327045999)))
+    assert tuple(ads.add_time_keys(click).drop("ts").first()) == (0, 1, "2026-03-01_01", "2026-03-01", "2026-03-01 01:04:05", "20260301", "202603010104")
+
+
+@pytest.mark.parametrize("text, valid", [
+    ("2026-02-28", True), ("2028-02-29", True), ("2026-02-29", False), ("2026-3-1", False), ("2026/03/01", False), (" 2026-03-01", False), ("2026-03-01\n", False), ("", False), (None, False),
+])
+def test_only_exact_dates_and_times_parse(spark, text, valid):
+    clock = lambda time: None if text is None else text + time
+    rows = prepare.parse_time_columns(actions_df(spark, [action(date=text, when=clock(" 23:59:59")), action(date=text, when=clock(" 24:00:00"))])).collect()
+    assert [r.date_value is not None for r in rows] == [valid, valid]
+    assert [r.action_ts is not None for r in rows] == [valid, False]
+
+
+def test_relative_day_crosses_a_month(spark):
+    df = actions_df(spark, [action(session_id=i, date=d) for i, d in enumerate(["2026-02-28", "2026-03-01", "2026-2-28", "2026-03-02"])])
+    assert [r.session_id for r in sessions.filter_relative_day(df, "2026-03-01").collect()] == [0]
+    assert [r.session_id for r in sessions.filter_relative_day(df, "2026-03-01", 0).collect()] == [1]
