@@ -105,3 +105,12 @@ def test_recommendations_keep_to_the_interests_of_similar_users(spark):
 
 def test_no_recommendations_without_a_history(spark):
     assert recommendations.recommend_products(actions(spark, [{"date": "2026-03-24", "user_id": 1, "click_product_id": "1"}]), "2026-03-24").collect() == []
+
+
+def test_long_lists_travel_in_rows_of_bounded_length(spark):
+    friends = spark.range(2500).selectExpr("7L AS user_id", "id + 100 AS friend_id").union(spark.createDataFrame([(8, 7)], "user_id long, friend_id long"))
+    rows = influence.friend_lists(friends).collect()
+    long = [r for r in rows if r.user_id == 7]
+    assert len(long) == 3 and max(len(r.friend_ids) for r in long) < 1.2 * influence.FRIENDS_PER_ROW
+    assert sorted(x for r in long for x in r.friend_ids) == list(range(100, 2600)) and {r.share for r in long} == {1 / 2500}
+    assert [(r.share, r.friend_ids) for r in rows if r.user_id == 8] == [(1.0, [7])]
