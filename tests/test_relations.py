@@ -114,3 +114,17 @@ def test_long_lists_travel_in_rows_of_bounded_length(spark):
     assert len(long) == 3 and max(len(r.friend_ids) for r in long) < 1.2 * influence.FRIENDS_PER_ROW
     assert sorted(x for r in long for x in r.friend_ids) == list(range(100, 2600)) and {r.share for r in long} == {1 / 2500}
     assert [(r.share, r.friend_ids) for r in rows if r.user_id == 8] == [(1.0, [7])]
+
+
+def test_best_products_are_found_among_the_longest_factors():
+    rng = np.random.default_rng(5)
+    users, products = rng.normal(size=(300, 4)), rng.normal(size=(5000, 4)) * rng.exponential(size=(5000, 1))
+    lengths = np.linalg.norm(products, axis=1)
+    order = np.argsort(-lengths)
+    products, lengths, ids = products[order], lengths[order], order.astype(np.int32)
+    want = ids[np.argsort(-(users @ products.T), axis=1)[:, :20]]
+    best, settled = recommendations.best_of_leading(users, products, np.append(lengths, -1.0), ids, 20)
+    assert settled.all() and (best == want).all()
+    best, settled = recommendations.best_of_leading(users, products[:500], lengths[:501], ids[:500], 20)
+    assert settled.any() and (best[settled] == want[settled]).all()
+    assert not recommendations.best_of_leading(users, products[:10], lengths[:11], ids[:10], 20)[1].any()
