@@ -10,6 +10,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -206,3 +207,17 @@ def test_texts_in_no_known_language_are_other(spark, data_root):
     rows = language.identify_languages(texts.select("doc_id", "text", F.lit("en").alias("declared"), F.lit("h").alias("host"), F.lit("").alias("suffix")), model).collect()
     assert {(r.doc_id, r.language, r.accepted) for r in rows if r.doc_id < 0} == {(-1 - i, "other", False) for i in range(len(foreign))}
     assert not any(r.language == "other" for r in rows if r.doc_id >= 0)
+
+
+def test_windows_of_copied_stretches_are_not_compared_one_by_one():
+    text = " ".join(f"w{i}" for i in range(60))
+    (row,) = substrings.packed_texts(iter([pa.RecordBatch.from_pydict({"doc_id": [3], "text": [text]})]))
+    (anchors,) = substrings.anchors_of(20)(iter([pa.RecordBatch.from_pydict({"doc_id": [3], "text": [text]})]))
+    repeated = anchors.column(3)
+    (found,) = substrings.suspect_stretches(20)(iter([pa.RecordBatch.from_arrays([*row.columns, repeated], ["doc_id", "packed", "repeated"])]))
+    starts, sizes = found.column(1).to_pylist(), found.column(2).to_pylist()
+    assert len(starts) < 15 and [i for a, n in zip(starts, sizes, strict=True) for i in range(a, a + n)] == list(range(41))
+    places = lambda values: pa.array([values], pa.list_(pa.int32()))
+    marked = pa.RecordBatch.from_arrays([*row.columns, repeated, places(starts[1:]), places(sizes[1:])], ["doc_id", "packed", "repeated", "starts", "sizes"])
+    (left,) = substrings.remaining_windows(20)(iter([marked]))
+    assert left.column(1).to_pylist() == list(range(sizes[0]))
