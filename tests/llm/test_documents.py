@@ -221,3 +221,13 @@ def test_windows_of_copied_stretches_are_not_compared_one_by_one():
     marked = pa.RecordBatch.from_arrays([*row.columns, repeated, places(starts[1:]), places(sizes[1:])], ["doc_id", "packed", "repeated", "starts", "sizes"])
     (left,) = substrings.remaining_windows(20)(iter([marked]))
     assert left.column(1).to_pylist() == list(range(sizes[0]))
+
+
+def test_remembered_chunks_stay_few():
+    from clickflow.llm.words import find_words
+
+    memory = bpe.ChunkMemory(lambda chunks: (np.arange(len(chunks), dtype=np.int32), np.ones(len(chunks), dtype=np.int64)))
+    for i in range(6):
+        data = np.frombuffer(" ".join(map(str, range(i * 100_000, (i + 1) * 100_000))).encode(), dtype=np.uint8)
+        numbers, _ = memory.numbers(find_words(data, np.array([0, len(data)])))
+        assert len(numbers) == 100_000 and len(memory.keys) <= 400_000
