@@ -379,6 +379,25 @@ def test_all_tasks_with_open_long_and_reversed_ranges(spark):
     assert got == [(1, 5), (2, 5), (3, 5), (3, 6), (5, 5), (5, 6), (5, 7)]
 
 
+def test_all_tasks_hold_a_bounded_share_of_the_sessions(spark, monkeypatch):
+    from clickflow.plans import tasks as t
+
+    users = spark.createDataFrame([(1, 30, "engineer", "x", "male")], "user_id bigint, age int, professional string, city string, sex string")
+    rows = [action(session_id=i % 9, click=i % 4, keyword="tea" if i % 9 < 3 else None) for i in range(60)]
+    asked = spark.createDataFrame([(1, "session", "{}"), (2, "session", '{"keywords": ["tea"], "startAge": ["20"], "endAge": ["40"]}')], "task_id bigint, task_type string, task_param string")
+    answerable, _ = t.session_task_table(asked)
+    run = lambda: t.all_tasks_top_categories(actions_df(spark, rows), users, answerable)
+    want = sorted(map(tuple, run().collect()))
+    assert sum(r[3] for r in want if r[0] == 1) == 60 and sum(r[3] for r in want if r[0] == 2) == 21
+    monkeypatch.setattr(categories, "ACTIONS_PER_TASK", 5)
+    monkeypatch.setattr(t, "BROADCAST_USERS", 0)
+    df = run()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert plan.count(", 13), REPARTITION_BY_NUM") == 3  # 60 actions, 5 a task
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin [user_id" not in plan
+    assert sorted(map(tuple, df.collect())) == want
+
+
 def test_bucketed_trend_equals_direct_sliding_windows(spark):
     import random
 
