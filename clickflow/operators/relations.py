Friend suggestions: equal suggestions are sorted together and then counted

Symptom: friend_suggestions_job spills to disk while it counts suggestions.
Evidence: nearly all of the 26.8 million suggestions are different, so the partial counts before the shuffle merged almost none of them, but held them all in hash tables: 113 MB spilled on 0.01 GB of friend lists.
Fix: suggestions are shuffled uncounted, sorted, and counted with a window over equal ones; no hash table of them is left.
Effect: at 1 GB of input CPU 1414 -> 928 s, shuffle 4.00 -> 4.10 GB, spill 1.88 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 57 -> 16 s, peak JVM execution memory of a task 1342 -> 738 MB; at 6 GB of input CPU 6212 -> 4795 s, shuffle 29.76 -> 29.90 GB, spill 22.98 -> 4.33 GB, read 0.45 -> 0.45 GB, longest task 78 -> 34 s, peak JVM execution memory of a task 3456 -> 1174 MB; with hot keys, at 1 GB of input CPU 1178 -> 780 s, shuffle 4.00 -> 4.10 GB, spill 1.88 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 44 -> 12 s, peak JVM execution memory of a task 1342 -> 738 MB.

@@ -1,7 +1,7 @@
 """What follows or accompanies what: pages viewed in a row, products paid for together, friends of friends.
 
-Rows are made distinct first, so repeated actions and lines change nothing, and pairs are
-counted with partial counts before they are shuffled.
+Rows are made distinct first, so repeated actions and lines change nothing. Pairs of pages and
+products are counted with partial counts before they are shuffled.
 """
 
 from __future__ import annotations
@@ -102,12 +102,16 @@ def listed_friends(lines: DataFrame) -> DataFrame:
 def friend_suggestions(lines: DataFrame, n: int = 10) -> DataFrame:
     """For each user the ``n`` people whom most of their friends list, but they themselves do not.
 
-    Ties go to the smaller user id.
+    Ties go to the smaller user id. Most suggestions come from one friend only, so a hash table of
+    counts would hold nearly all of them. They are sorted instead, and each is counted with its equals.
     """
     friends = listed_friends(lines)
     theirs = friends.select(F.col("user_id").alias("friend_id"), F.col("friend_id").alias("suggested_user_id"))
-    candidates = friends.join(theirs, "friend_id").where("suggested_user_id <> user_id")
-    counts = candidates.groupBy("user_id", "suggested_user_id").agg(F.count(F.lit(1)).alias("common_count"))
+    candidates = friends.join(theirs, "friend_id").where("suggested_user_id <> user_id").select("user_id", "suggested_user_id")
+    equal = Window.partitionBy("user_id", "suggested_user_id").orderBy(F.lit(0))
+    all_equal = equal.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    counted = candidates.withColumns({"number": F.row_number().over(equal), "common_count": F.count(F.lit(1)).over(all_equal)})
+    counts = counted.where(F.col("number") == 1).drop("number")
     known = friends.withColumnRenamed("friend_id", "suggested_user_id")
     order = Window.partitionBy("user_id").orderBy(F.desc("common_count"), "suggested_user_id")
     ranked = counts.join(known, ["user_id", "suggested_user_id"], "left_anti").withColumn("rank", F.row_number().over(order))

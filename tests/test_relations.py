@@ -48,6 +48,23 @@ def test_pairs_of_large_baskets_are_counted_in_blocks(spark, monkeypatch, block)
     assert len(got) == len(want) and set(map(tuple, got)) == want
 
 
+def test_suggestions_are_what_most_friends_list(spark, capsys):
+    rng = random.Random(7)
+    lists = {u: {int(40 * rng.random() ** 2) for _ in range(rng.randrange(1, 9))} for u in range(30)} | {50: {50, 1}, 51: {99}}
+    lines = [f"{u}," + "  ".join(map(str, friends)) + " x" for u, friends in lists.items()]
+    odd = ["user,1 2", "7", "", None, "52,", ",1 2", *lines[:9], "0," + " ".join(map(str, lists[0]))]
+    want = set()
+    for user, friends in lists.items():
+        common = Counter(c for friend in friends for c in lists.get(friend, ()) if c != user and c not in friends)
+        best = sorted((-n, c) for c, n in common.items())[:3]
+        want |= {(user, rank, c, -n) for rank, (n, c) in enumerate(best, 1)}
+    suggestions = relations.friend_suggestions(spark.createDataFrame([(line,) for line in lines + odd], "value string"), 3)
+    got = suggestions.collect()
+    assert len(got) == len(want) and set(map(tuple, got)) == want
+    suggestions.explain()
+    assert "count(" in (plan := capsys.readouterr().out) and "partial_count" not in plan  # no table of nearly all suggestions in each task
+
+
 def exact_influence(lists):
     people = sorted(set(lists) | {friend for friends in lists.values() for friend in friends})
     passed = np.zeros((len(people), len(people)))
