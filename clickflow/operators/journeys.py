@@ -68,26 +68,33 @@ def purchase_funnel(actions: DataFrame) -> DataFrame:
 
 
 def search_outcomes(actions: DataFrame) -> DataFrame:
-    """Per search keyword: searches, how many led to a click, an order or a payment before the session's next search, and the category most of them led to."""
+    """Per search keyword: searches, how many led to a click, an order or a payment before the session's next search, and the category most of them led to.
+
+    Rows are gathered to one for each session and search time, with the keywords searched for then
+    and the categories clicked after it. All counts come from these.
+    """
     upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
     keyword = F.translate(F.trim("search_keyword"), upper, upper.lower())
     has_item = lambda ids: F.coalesce(F.size(integer_items(F.col(ids))) > 0, F.lit(False))
     second = F.unix_seconds(strict_timestamp(F.col("action_time")))
-    rows = actions.select(
+    telling = "search_keyword is not null or click_category_id is not null or order_category_ids is not null or pay_category_ids is not null"
+    rows = actions.where("session_id is not null").where(telling).select(
         "session_id", second.alias("second"), F.when(keyword != "", keyword).alias("keyword"), "click_category_id",
         has_item("order_category_ids").alias("ordered"), has_item("pay_category_ids").alias("paid"),
-    ).where("second is not null").distinct()
+    ).where("second is not null")
     placed = with_latest(rows, ["session_id"], F.when(F.col("keyword").isNotNull(), F.col("second")), "searched_at").where("searched_at is not null")
-    # Rows are first reduced to one for each search time and category.
-    facts = placed.groupBy("session_id", "searched_at", "click_category_id").agg(F.max("ordered").alias("ordered"), F.max("paid").alias("paid"))
-    outcome = facts.groupBy("session_id", "searched_at").agg(F.count("click_category_id").alias("categories"), F.max("ordered").alias("ordered"), F.max("paid").alias("paid"))
-    searches = rows.where("keyword is not null").select("session_id", F.col("second").alias("searched_at"), "keyword").distinct()
-    counts = searches.join(outcome, ["session_id", "searched_at"]).groupBy("keyword").agg(
-        F.count(F.lit(1)).alias("search_count"), F.count_if(F.col("categories") > 0).alias("click_count"), F.count_if("ordered").alias("order_count"), F.count_if("paid").alias("pay_count")
+    outcomes = placed.groupBy("session_id", "searched_at").agg(
+        F.collect_set("keyword").alias("keywords"), F.collect_set("click_category_id").alias("category_ids"), F.max("ordered").alias("ordered"), F.max("paid").alias("paid")
+    )
+    searches = outcomes.select(F.explode("keywords").alias("keyword"), "category_ids", (F.size("category_ids") > 0).alias("clicked"), "ordered", "paid")
+    # A search counts once under no category, and once under each that it led to.
+    counted_under = F.explode(F.concat(F.array(F.lit(None).cast("bigint")), "category_ids")).alias("category_id")
+    counts = searches.select("keyword", counted_under, "clicked", "ordered", "paid").groupBy("keyword", "category_id").agg(
+        F.count(F.lit(1)).alias("search_count"), F.count_if("clicked").alias("click_count"), F.count_if("ordered").alias("order_count"), F.count_if("paid").alias("pay_count")
     )
-    led_to = searches.join(facts.where("click_category_id is not null"), ["session_id", "searched_at"]).groupBy("keyword", "click_category_id").agg(F.count(F.lit(1)).alias("times"))
-    top = led_to.groupBy("keyword").agg(F.max(F.struct("times", F.bitwise_not("click_category_id").alias("smallest"))).alias("top"))
-    return counts.join(top, "keyword", "left").select("keyword", "search_count", "click_count", "order_count", "pay_count", F.bitwise_not(F.col("top.smallest")).alias("top_category_id"))
+    in_all = [F.max(F.when(F.col("category_id").isNull(), F.col(name))).alias(name) for name in ("search_count", "click_count", "order_count", "pay_count")]
+    top = F.max(F.when(F.col("category_id").isNotNull(), F.struct("search_count", F.bitwise_not("category_id").alias("smallest"))))
+    return counts.groupBy("keyword").agg(*in_all, F.bitwise_not(top["smallest"]).alias("top_category_id"))
 
 
 def user_retention(actions: DataFrame) -> DataFrame:

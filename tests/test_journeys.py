@@ -45,6 +45,32 @@ def test_payments_go_to_the_latest_click_within_a_day(spark, monkeypatch, slice_
     assert sorted(map(tuple, got.collect())) == want
 
 
+@pytest.mark.parametrize("slice_seconds", [3600, 7])
+def test_searches_lead_to_what_follows_before_the_next_one(spark, monkeypatch, capsys, slice_seconds):
+    monkeypatch.setattr(journeys, "SLICE_SECONDS", slice_seconds)
+    rng = random.Random(9)
+    rows = [{"session_id": 1 if rng.random() < 0.4 else rng.randrange(2, 12), "action_time": text(T0 + dt.timedelta(seconds=rng.randrange(60))),
+             **rng.choice([{"search_keyword": rng.choice(["tea", " Tea", "milk", "É", " "])}, {"click_category_id": rng.randrange(4)}, {"order_category_ids": rng.choice(["1, 2", "x,"])}, {"pay_category_ids": " 3"}, {}])} for _ in range(300)]
+    rows += [{"session_id": 20, "action_time": text(T0), "search_keyword": keyword} for keyword in ("alone", "tea")]
+    odd = [{"session_id": 1, "action_time": "soon", "search_keyword": "tea"}, {"session_id": 1, "search_keyword": "tea"}, {"action_time": text(T0), "search_keyword": "nobody"}]
+    word = lambda row: (row.get("search_keyword") or "").strip(" ").replace("T", "t")
+    searches = {(row["session_id"], row["action_time"], word(row)) for row in rows if word(row)}
+    want = {}
+    for session, at, keyword in searches:
+        until = min((t for s, t, _ in searches if s == session and t > at), default="9")
+        covered = [row for row in rows if row["session_id"] == session and at <= row["action_time"] < until]
+        clicked = {row["click_category_id"] for row in covered if "click_category_id" in row}
+        led_to = [1, bool(clicked), any(row.get("order_category_ids") == "1, 2" for row in covered), any("pay_category_ids" in row for row in covered)]
+        counts, categories = want.setdefault(keyword, ([0] * 4, []))
+        counts[:] = map(sum, zip(counts, led_to))
+        categories += clicked
+    best = lambda categories: min(set(categories), key=lambda c: (-categories.count(c), c), default=None)
+    outcomes = journeys.search_outcomes(actions(spark, [*rows, *rows[:40], *odd]))
+    outcomes.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") <= 7  # the rows themselves are shuffled once
+    assert {r[0]: tuple(r)[1:] for r in outcomes.collect()} == {keyword: (*counts, best(categories)) for keyword, (counts, categories) in want.items()}
+
+
 def test_day_blocks_meet_exactly_the_days_of_a_range(spark):
     day = lambda n: None if n is None else (T0 + dt.timedelta(days=n)).date()
     ranges = [(None, None), (None, 5), (3, None), (0, 39), (7, 7), (9, 4), (1, 30), (-400, 2), (38, 900), (200, 300)]
