@@ -53,7 +53,7 @@ def ad_tables(spark, out_dir: str, *names: str) -> BatchTables:
 def run_batches(records: DataFrame, tables: BatchTables, work: Callable[[DataFrame, int], None], trigger: dict | None, redelivered: bool):
     """Start a query that does ``work`` on the new records of each micro-batch and then commits its tables."""
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        fresh = (new_records(tables, batch, batch_id) if redelivered else batch).persist()
+        fresh = new_records(tables, batch, batch_id, persisted=True) if redelivered else batch.persist()
         work(fresh, batch_id)
         tables.commit(batch_id)
         fresh.unpersist()

@@ -53,11 +53,15 @@ def unseen(records: DataFrame, seen: DataFrame) -> DataFrame:
     return single.join(known, same & F.col("kafka_offset").between(F.col("first_offset"), F.col("last_offset")), "left_anti").drop("block")
 
 
-def new_records(tables: BatchTables, batch: DataFrame, batch_id: int) -> DataFrame:
+def new_records(tables: BatchTables, batch: DataFrame, batch_id: int, persisted: bool = False) -> DataFrame:
     """The batch's records that no earlier batch had, each once; their positions go to the job's table `seen`.
 
-    A live broker delivers each position once, so jobs on one leave this out.
+    With `persisted` they are kept until the caller unpersists them, and their positions are taken
+    from there, so the batch itself is not read again. A live broker delivers each position once,
+    so jobs on one leave this out.
     """
     fresh = unseen(batch, tables.before("seen", batch_id))
-    tables.write("seen", ranges_of(batch), batch_id)
+    if persisted:
+        fresh = fresh.persist()
+    tables.write("seen", ranges_of(fresh if persisted else batch), batch_id)
     return fresh

@@ -384,6 +384,20 @@ def test_positions_are_few_ranges_and_lagging_records_count_once(spark, monkeypa
     assert [tuple(r) for r in seen.collect()] == [("ad-clicks", 0, 5, 89)]
 
 
+def test_positions_come_from_the_records_that_are_kept(spark, scratch):
+    read = spark.sparkContext.accumulator(0)
+    noted = F.udf(lambda offset: (read.add(1), offset)[1], "long")
+    run = lambda: finish(stream_ads.store_records(source(spark, f"{scratch}/log").withColumn("kafka_offset", noted("kafka_offset")), f"{scratch}/out", DRAIN_TRIGGER))
+    add_file(spark, f"{scratch}/log", [click(o, 1) for o in [*range(20), 3, 4]])
+    run()
+    assert read.value == 22  # the batch was not read again for its positions
+    add_file(spark, f"{scratch}/log", [click(o, 1) for o in [*range(15, 30), 2, 40]])
+    run()
+    assert sorted(r.kafka_offset for r in spark.read.parquet(f"{scratch}/out/records").collect()) == [*range(30), 40]
+    seen = stream_ads.ad_tables(spark, f"{scratch}/out", "seen").read("seen")
+    assert sorted(map(tuple, seen.collect())) == [("ad-clicks", 0, 0, 29), ("ad-clicks", 0, 40, 40)]
+
+
 def hourly_report(rows, listed, threshold):
     """Bans and clean clicks of (arrival hour, user, ad, day, city), hour by hour."""
     bans, counts, clean = {}, {}, {}
