@@ -33,14 +33,12 @@ def distinct_records(log: DataFrame, keep_arrival_time: bool = False) -> DataFra
     return log.select(*RECORD_KEY, *extra, "value").distinct()
 
 
-def click_struct(value: Column) -> Column:
-    """Parse ``epoch_ms,province_id,city_id,user_id,ad_id`` into a struct, or NULL.
+def click_struct(fields: Column) -> Column:
+    """Parse the fields of a line ``epoch_ms,province_id,city_id,user_id,ad_id`` into a struct, or NULL.
 
-    The value must split on ``,`` into at least five fields whose first five
-    are integers without spaces, and its time must lie in the years 1 to 9999;
-    later fields are ignored.
+    There must be at least five, the first five integers without spaces, and
+    the time must lie in the years 1 to 9999; later fields are ignored.
     """
-    fields = F.split(value, ",", -1)
     parsed = [F.get(fields, i).try_cast("bigint") for i in range(5)]
     valid = F.size(fields) >= 5
     for i in range(5):
@@ -64,9 +62,11 @@ CLICK_COLUMNS = ["kafka_partition", "kafka_offset", "ts", "date", "province_id",
 def parse_ad_clicks(records: DataFrame, keep: tuple[str, ...] = ("kafka_partition", "kafka_offset")) -> DataFrame:
     """Typed click rows from distinct records, with the columns to ``keep``; lines that do not parse drop out.
 
-    A generator parses each line once, however many of the columns are used later.
+    A generator parses each line once, however many of the columns are used later. It gets the
+    fields as a column, as it would split the line again wherever it looks at one of them.
     """
-    return records.select(*keep, F.inline(F.array(click_struct(F.col("value"))))).where(F.col("ts").isNotNull())
+    split = records.select(*keep, F.split("value", ",", -1).alias("fields"))
+    return split.select(*keep, F.inline(F.array(click_struct(F.col("fields"))))).where(F.col("ts").isNotNull())
 
 
 def reject_reason(value: Column) -> Column:
@@ -80,7 +80,7 @@ def reject_reason(value: Column) -> Column:
     fields = F.split(value, ",", -1)
     integers = F.forall(F.slice(fields, 1, 5), lambda field: field.rlike(_FIELD_PATTERN) & field.try_cast("bigint").isNotNull())
     return (
-        F.when(click_struct(value).isNotNull(), F.lit(None).cast("string"))
+        F.when(click_struct(fields).isNotNull(), F.lit(None).cast("string"))
         .when(value.isNull() | (value == ""), F.lit("missing"))
         .when(F.size(fields) < 5, F.lit("short"))
         .when(integers, F.lit("bad_time"))

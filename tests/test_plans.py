@@ -50,6 +50,13 @@ def test_category_counts_aggregate_partially_before_the_shuffle(spark, tables):
     assert "partial_count" in text
 
 
+def test_click_lines_are_split_once(spark, tables):
+    from clickflow.operators.ads import parse_ad_clicks
+
+    text = plan_text(parse_ad_clicks(spark.read.parquet(f"{tables}/ad_log.parquet")))
+    assert text.count("split(") == 1
+
+
 def test_task_job_fails_for_missing_and_malformed_tasks(spark, tables):
     from clickflow.plans.tasks import TaskError
 
